@@ -39,7 +39,7 @@ def field_text(v: Column, key: str) -> Column:
 
 def has_value(v: Column, key: str) -> Column:
     """True when the member is present and not JSON null."""
-    m = F.variant_get(v, f"$.{key}")
+    m = F.try_variant_get(v, f"$.{key}", "variant")
     return F.coalesce(m.isNotNull() & ~F.is_variant_null(m), F.lit(False))
 
 
