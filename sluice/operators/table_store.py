@@ -2,10 +2,9 @@
 
 Spark's Parquet tables cannot be updated in place, and overwriting a path that
 the plan is still reading loses data.  A stored table is therefore a folder of
-numbered versions ``v000001``, ``v000002`` ...; a mutation writes the complete
-next state to a new version and the table's current state is the newest version
-whose write committed (Spark's ``_SUCCESS`` marker).  Readers of an older version
-are unaffected, which also makes a version an independent snapshot.  One writer
+numbered segments; a mutation writes the complete next state to a new segment,
+an append writes only the added rows, and readers of an earlier state are
+unaffected.  One writer
 per table is assumed.
 """
 
@@ -38,56 +37,70 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 @dataclass
 class StoredTable:
-    """A named table kept as committed versions below ``root``."""
+    """A named table kept as committed segments below ``root``.
+
+    Segments are folders ``v000001-base``, ``v000002-delta`` ...  A base segment
+    holds a complete table state; a delta segment holds rows appended after it.
+    The current rows are the newest base plus the deltas committed after it, read
+    as one Parquet scan.  A segment counts only once Spark's ``_SUCCESS`` marker
+    shows its write committed, so a failed or interrupted write is invisible.
+    """
 
     spark: SparkSession
     root: str
 
-    def versions(self) -> list[int]:
+    def segments(self) -> list[tuple[int, str]]:
         out = []
         for name in list_dir(self.spark, self.root):
-            if name.startswith("v") and name[1:].isdigit() and path_exists(
+            num, _, kind = name[1:].partition("-")
+            if name.startswith("v") and num.isdigit() and kind in ("base", "delta") and path_exists(
                     self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[1:]))
+                out.append((int(num), kind))
         return sorted(out)
 
+    def current_paths(self) -> list[str]:
+        segs = self.segments()
+        bases = [i for i, (_, kind) in enumerate(segs) if kind == "base"]
+        if not bases:
+            return []
+        return [f"{self.root}/v{n:06d}-{kind}" for n, kind in segs[bases[-1]:]]
+
     def current_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.root}/v{v[-1]:06d}" if v else None
+        paths = self.current_paths()
+        return paths[-1] if paths else None
 
     def exists(self) -> bool:
-        return self.current_path() is not None
+        return bool(self.current_paths())
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        path = self.current_path()
-        if path is None:
+        paths = self.current_paths()
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"table at {self.root} has no committed version")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Commit ``df`` as the next version and return its path."""
-        v = self.versions()
-        nxt = f"{self.root}/v{(v[-1] + 1 if v else 1):06d}"
+    def _commit(self, df: DataFrame, kind: str, partition_by: list[str] | None) -> str:
+        segs = self.segments()
+        nxt = f"{self.root}/v{(segs[-1][0] + 1 if segs else 1):06d}-{kind}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(nxt)
         return nxt
 
-    def append(self, df: DataFrame) -> str:
-        """Commit the current rows plus ``df`` as the next version.
+    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Commit ``df`` as the complete next state and return its path."""
+        return self._commit(df, "base", partition_by)
 
-        The new version reuses the current version's files by reading them; the
-        current version itself is never modified.
-        """
+    def append(self, df: DataFrame) -> str:
+        """Commit ``df`` as rows added to the current state; earlier segments are untouched."""
         if not self.exists():
             return self.write(df)
-        return self.write(self.read().unionByName(df))
+        return self._commit(df, "delta", None)
 
     def truncate(self, schema: StructType) -> str:
-        """Commit an empty version that keeps ``schema``."""
+        """Commit an empty state that keeps ``schema``."""
         return self.write(self.spark.createDataFrame([], schema))
 
     def snapshot_to(self, dest_root: str) -> "StoredTable":
