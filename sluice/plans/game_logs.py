@@ -177,3 +177,101 @@ def hour_label_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
 def typed_logs_once(spark: SparkSession, records: DataFrame) -> DataFrame:
     """Typed log rows of the given landing records (one load run)."""
     return typed_log_rows(records)
+
+
+# Typed fields of every landed record, shared by the statements below.
+_TYPED_RECORDS_SQL = r"""
+typed AS (
+  SELECT log_file_name, log_file_row_id, landed_ts, raw_log,
+         json_extract_string(raw_log, '$.ip_address') AS ip_address,
+         json_extract_string(raw_log, '$.user_event') AS user_event,
+         json_extract_string(raw_log, '$.user_login') AS user_login,
+         CASE WHEN regexp_full_match(json_extract_string(raw_log, '$.datetime_iso8601'),
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+              THEN TRY_CAST(replace(json_extract_string(raw_log, '$.datetime_iso8601'), 'T', ' ') AS TIMESTAMP)
+         END AS datetime_iso8601
+  FROM game_log_records
+),
+addr AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(ip_address), '([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})')
+                  AND split_part(trim(ip_address), '.', 1)::BIGINT <= 255
+                  AND split_part(trim(ip_address), '.', 2)::BIGINT <= 255
+                  AND split_part(trim(ip_address), '.', 3)::BIGINT <= 255
+                  AND split_part(trim(ip_address), '.', 4)::BIGINT <= 255
+             THEN split_part(trim(ip_address), '.', 1)::BIGINT * 16777216
+                + split_part(trim(ip_address), '.', 2)::BIGINT * 65536
+                + split_part(trim(ip_address), '.', 3)::BIGINT * 256
+                + split_part(trim(ip_address), '.', 4)::BIGINT END AS ip_int
+  FROM typed
+)
+"""
+
+CURRENT_SHAPE_VIEW_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+SELECT ip_address, user_event, user_login, datetime_iso8601, raw_log FROM addr
+WHERE ip_address IS NOT NULL
+"""
+
+FEED_SHAPE_COUNTS_SQL = """
+WITH s AS (
+  SELECT log_file_name,
+         CASE WHEN json_extract(raw_log, '$.agent') IS NOT NULL
+                   AND json_type(json_extract(raw_log, '$.agent')) <> 'NULL' THEN 'old'
+              WHEN json_extract(raw_log, '$.ip_address') IS NOT NULL
+                   AND json_type(json_extract(raw_log, '$.ip_address')) <> 'NULL' THEN 'new'
+              ELSE 'unknown' END AS shape
+  FROM game_log_records)
+SELECT shape, count(*)::BIGINT AS records, count(DISTINCT log_file_name)::BIGINT AS files
+FROM s GROUP BY shape
+"""
+
+ADDRESS_INTEGERS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+SELECT ip_address, any_value(ip_int) AS ip_int, any_value(ip_int // 65536) AS join_key,
+       count(*)::BIGINT AS records
+FROM addr WHERE ip_address IS NOT NULL GROUP BY ip_address
+"""
+
+ADDRESS_RANGES_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+, d AS (SELECT DISTINCT trim(ip_address) AS ip_address, ip_int FROM addr WHERE ip_int IS NOT NULL)
+SELECT d.ip_address, d.ip_int, l.start_ip, l.end_ip, l.city, l.region, l.country, l.timezone
+FROM d JOIN ip_locations l ON d.ip_int BETWEEN l.start_ip_int AND l.end_ip_int
+"""
+
+EVENT_ZONE_TIMES_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+SELECT log_file_name, log_file_row_id, datetime_iso8601 AS event_utc,
+       timezone('Africa/Nairobi', datetime_iso8601 AT TIME ZONE 'UTC') AS nairobi,
+       timezone('Pacific/Funafuti', datetime_iso8601 AT TIME ZONE 'UTC') AS funafuti,
+       timezone('Asia/Shanghai', datetime_iso8601 AT TIME ZONE 'UTC') AS shanghai,
+       timezone('America/Denver', datetime_iso8601 AT TIME ZONE 'UTC') AS denver
+FROM addr WHERE datetime_iso8601 IS NOT NULL
+"""
+
+# Enrichment with a plain range join; zones are checked against the time-zone database.
+ENRICHED_EVENTS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+, zones AS (SELECT name FROM pg_timezone_names()),
+located AS (
+  SELECT a.ip_address, a.user_login AS gamer_name, a.user_event AS game_event_name,
+         a.datetime_iso8601 AS game_event_utc, l.city, l.region, l.country,
+         l.timezone AS gamer_ltz_name,
+         timezone(l.timezone, a.datetime_iso8601 AT TIME ZONE 'UTC') AS game_event_ltz
+  FROM addr a JOIN ip_locations l ON a.ip_int BETWEEN l.start_ip_int AND l.end_ip_int
+  WHERE a.datetime_iso8601 IS NOT NULL AND l.timezone IN (SELECT name FROM zones))
+SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, country,
+       gamer_ltz_name, game_event_ltz, strftime(game_event_ltz, '%a') AS dow_name, t.tod_name
+FROM located LEFT JOIN time_of_day_lu t ON hour(game_event_ltz) = t.hour
+"""
+
+HOUR_LABEL_LISTS_SQL = """
+SELECT tod_name, string_agg(CAST(hour AS VARCHAR), ',' ORDER BY hour) AS hours,
+       count(hour)::BIGINT AS n_hours
+FROM time_of_day_lu GROUP BY tod_name
+"""
+
+REFERENCE_SQL = {
+    "game_logs_view": CURRENT_SHAPE_VIEW_SQL,
+    "log_feed_shapes": FEED_SHAPE_COUNTS_SQL,
+    "ip_address_integers": ADDRESS_INTEGERS_SQL,
+    "ip_range_lookup": ADDRESS_RANGES_SQL,
+    "render_event_in_zones": EVENT_ZONE_TIMES_SQL,
+    "enrich_game_logs": ENRICHED_EVENTS_SQL,
+    "hour_label_lists": HOUR_LABEL_LISTS_SQL,
+}

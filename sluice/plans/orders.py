@@ -15,9 +15,10 @@ from ..tables import read_table
 
 ORDER_COLUMNS = ["order_uid", "order_filled", "name_on_order", "ingredients", "order_ts"]
 
-# The declared orders table: name up to 100 characters, ingredients up to 200, a key.
-ORDER_RULES = [max_length_rule("name_on_order", 100), max_length_rule("ingredients", 200),
-               not_null_rule("order_uid")]
+def order_rules():
+    """The declared orders table: name up to 100 characters, ingredients up to 200, a key."""
+    return [max_length_rule("name_on_order", 100), max_length_rule("ingredients", 200),
+            not_null_rule("order_uid")]
 
 
 def _orders(spark, sf_dir) -> DataFrame:
@@ -48,7 +49,7 @@ def conform_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     their status, and the orders table is the conforming partition.
     """
     root = job_dir(spark, "conform_orders")
-    checked = _orders(spark, sf_dir).withColumn("reason", first_failed_rule(ORDER_RULES))
+    checked = _orders(spark, sf_dir).withColumn("reason", first_failed_rule(order_rules()))
     (checked.withColumn("status", F.when(F.col("reason").isNull(), "ok").otherwise("quarantine"))
      .write.partitionBy("status").parquet(f"{root}/checked"))
     stored = spark.read.parquet(f"{root}/checked")
@@ -79,3 +80,36 @@ def append_orders_with_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
         "order_filled": F.lit(False),
         "order_ts": F.localtimestamp(),
     })
+
+
+UNNAMED_FILLED_SQL = """
+SELECT order_uid, CASE WHEN name_on_order IS NULL THEN true ELSE order_filled END AS order_filled,
+       name_on_order, ingredients, order_ts
+FROM smoothie_orders
+"""
+
+DUPLICATE_ORDER_IDS_SQL = """
+SELECT order_uid, count(*)::BIGINT AS occurrences,
+       count(DISTINCT row(order_uid, order_filled, name_on_order, ingredients, order_ts)) = 1 AS identical
+FROM smoothie_orders WHERE order_uid IS NOT NULL
+GROUP BY order_uid HAVING count(*) > 1
+"""
+
+CONFORMING_ORDERS_SQL = """
+SELECT order_uid, order_filled, name_on_order, ingredients, order_ts FROM smoothie_orders
+WHERE (name_on_order IS NULL OR length(name_on_order) <= 100)
+  AND (ingredients IS NULL OR length(ingredients) <= 200)
+  AND order_uid IS NOT NULL
+"""
+
+OPEN_ORDERS_SQL = """
+SELECT order_uid, order_filled, name_on_order, ingredients, order_ts FROM smoothie_orders
+WHERE NOT coalesce(order_filled, false)
+"""
+
+REFERENCE_SQL = {
+    "orders_fill_unnamed": UNNAMED_FILLED_SQL,
+    "order_uid_duplicates": DUPLICATE_ORDER_IDS_SQL,
+    "conform_orders": CONFORMING_ORDERS_SQL,
+    "delete_filled_orders": OPEN_ORDERS_SQL,
+}

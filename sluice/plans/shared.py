@@ -23,3 +23,20 @@ def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     customer = read_table(spark, sf_dir, "customer")
     return (customer.groupBy("c_mktsegment").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy(F.col("customers").desc(), F.col("c_mktsegment").asc_nulls_last()))
+
+
+SEGMENT_COUNTS_SQL = """
+SELECT c_mktsegment, count(*)::BIGINT AS customers
+FROM customer GROUP BY c_mktsegment
+"""
+
+REGION_NATION_LISTS_SQL = """
+SELECT r_name, count(*)::BIGINT AS nations, string_agg(n_name, ', ' ORDER BY n_name) AS nation_names
+FROM nation JOIN region ON n_regionkey = r_regionkey
+GROUP BY r_name
+"""
+
+REFERENCE_SQL = {
+    "customer_segments": SEGMENT_COUNTS_SQL,
+    "nation_region_names": REGION_NATION_LISTS_SQL,
+}

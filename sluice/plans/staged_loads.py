@@ -197,3 +197,35 @@ def strict_fruit_load(spark: SparkSession, stage: DataFrame, table: StoredTable,
 def load_fruit_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = StoredTable(spark, job_dir(spark, "fruit_strict"))
     return strict_fruit_load(spark, _stage(spark, sf_dir), table)
+
+
+# Name corrections applied to the fruit table's search column, in order.
+SEARCH_TERM_FIXES = [("Apples", "Apple"), ("Blueberries", "Blueberry"), ("Jack Fruit", "Jackfruit"),
+                     ("Raspberries", "Raspberry"), ("Strawberries", "Strawberry")]
+
+
+def fruit_search_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add ``search_on`` to the stored fruit table, fill it from the name, then fix selected names.
+
+    The added column and the chain of updates are each committed as one new
+    table state; every update of the chain sees the previous update's result.
+    """
+    from ..operators.mutations import add_column, update_chain
+    table = StoredTable(spark, job_dir(spark, "fruit_options"))
+    table.write(fruit_options(_stage(spark, sf_dir)))
+    table.write(add_column(table.read(), "search_on", "string"))
+    steps = [({"search_on": F.col("fruit_name")}, None)]
+    steps += [({"search_on": F.lit(new)}, F.col("fruit_name") == old) for old, new in SEARCH_TERM_FIXES]
+    table.write(update_chain(table.read(), steps))
+    return table.read().select("relative_path", "fruit_id", "fruit_name", "search_on")
+
+
+def country_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every loaded country with its nation and region where the upper-cased name matches."""
+    countries_df = countries(_stage(spark, sf_dir))
+    nation = read_table(spark, sf_dir, "nation")
+    region = read_table(spark, sf_dir, "region")
+    with_nation = countries_df.join(nation, F.upper(countries_df["iso_country_name"]) == nation["n_name"],
+                                    "left")
+    with_region = with_nation.join(region, with_nation["n_regionkey"] == region["r_regionkey"], "left")
+    return with_region.select("iso_country_name", "alpha_code_2digit", "n_nationkey", "r_name")

@@ -81,3 +81,48 @@ def hashtag_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (tags.groupBy(F.lower("hashtag").alias("tag"))
             .agg(F.countDistinct("tweet_id").alias("tweets"),
                  F.countDistinct("user_name").alias("users")))
+
+
+_HASHTAG_ROWS_SQL = """
+h AS (
+  SELECT json_extract_string(raw_status, '$.user.name') AS user_name,
+         TRY_CAST(json_extract(raw_status, '$.id') AS BIGINT) AS tweet_id,
+         json_extract(raw_status, '$.entities.hashtags') AS arr
+  FROM tweet_docs),
+tags AS (
+  SELECT user_name, tweet_id, json_extract_string(arr, '$[' || i || '].text') AS hashtag, i::INTEGER AS position
+  FROM h, range(CAST(coalesce(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) END, 0) AS BIGINT)) t(i))
+"""
+
+HASHTAG_ROWS_SQL = "WITH " + _HASHTAG_ROWS_SQL + "SELECT user_name, tweet_id, hashtag, position FROM tags"
+
+URL_ROWS_SQL = """
+WITH h AS (
+  SELECT json_extract_string(raw_status, '$.user.name') AS user_name,
+         TRY_CAST(json_extract(raw_status, '$.id') AS BIGINT) AS tweet_id,
+         json_extract(raw_status, '$.entities.urls') AS arr
+  FROM tweet_docs)
+SELECT user_name, tweet_id, json_extract_string(arr, '$[' || i || '].display_url') AS url, i::INTEGER AS position
+FROM h, range(CAST(coalesce(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) END, 0) AS BIGINT)) t(i)
+"""
+
+MISSING_HASHTAGS_SQL = """
+SELECT file_name, TRY_CAST(json_extract(raw_status, '$.id') AS BIGINT) AS tweet_id,
+       json_extract_string(raw_status, '$.user.name') AS user_name,
+       coalesce(json_type(json_extract(raw_status, '$.entities')) <> 'NULL', false) AS has_entities
+FROM tweet_docs
+WHERE json_extract(raw_status, '$.entities.hashtags') IS NULL
+   OR json_type(json_extract(raw_status, '$.entities.hashtags')) = 'NULL'
+"""
+
+HASHTAG_USAGE_SQL = "WITH " + _HASHTAG_ROWS_SQL + """
+SELECT lower(hashtag) AS tag, count(DISTINCT tweet_id)::BIGINT AS tweets, count(DISTINCT user_name)::BIGINT AS users
+FROM tags GROUP BY lower(hashtag)
+"""
+
+REFERENCE_SQL = {
+    "tweet_hashtags": HASHTAG_ROWS_SQL,
+    "tweet_urls": URL_ROWS_SQL,
+    "tweets_without_hashtags": MISSING_HASHTAGS_SQL,
+    "hashtag_usage": HASHTAG_USAGE_SQL,
+}

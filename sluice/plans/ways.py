@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ..functions import geo
 from ..functions.sphere import line_distance_batch
@@ -31,7 +32,7 @@ def _lats(g: Column) -> Column:
     return F.transform(g, lambda part: F.transform(part, lambda v: v.getField("lat")))
 
 
-_line_distance = F.pandas_udf(line_distance_batch, "double")
+_line_distance = F.pandas_udf(line_distance_batch, DoubleType())
 
 
 def distances_from(ways: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -53,3 +54,11 @@ def way_distances_from_first(spark: SparkSession, sf_dir: str) -> DataFrame:
     ways = _ways(spark, sf_dir)
     first = ways.orderBy("way_id").limit(1)
     return distances_from(ways, first)
+
+
+WAY_VERTEX_COUNTS_SQL = r"""
+SELECT way_id, len(regexp_extract_all(coordinates, '-?[0-9.eE+-]+\s+-?[0-9.eE+-]+'))::BIGINT AS num_of_nodes
+FROM osm_ways
+"""
+
+REFERENCE_SQL = {"way_vertex_counts": WAY_VERTEX_COUNTS_SQL}
