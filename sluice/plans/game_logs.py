@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.ip import ip_join_key, ip_to_int
 from ..functions.timefn import utc_to_zone
 from ..operators.range_join import range_join
-from ..sources.logs import (current_shape_view, feed_shape, typed_fields,
-                            typed_log_rows)
+from ..sources.logs import current_shape_view, typed_fields, with_feed_shape
 from ..tables import read_table
 
 ENRICHED_COLUMNS = ["ip_address", "gamer_name", "game_event_name", "game_event_utc", "city",
@@ -26,26 +25,27 @@ ENRICHED_COLUMNS = ["ip_address", "gamer_name", "game_event_name", "game_event_u
 MERGE_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 
 
-def known_zones(spark: SparkSession) -> DataFrame:
-    """Region time-zone ids the session's JVM can convert to, as a one-column table.
+def known_zones(spark: SparkSession) -> list[str]:
+    """Region time-zone ids the session's JVM can convert to.
 
-    Its size is fixed by the JVM's time-zone database (about 600 ids), so it is
-    safe to broadcast.
+    The list is fixed by the JVM's time-zone database (about 600 ids), not by the data.
     """
     try:
-        ids = sorted(str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+        return sorted(str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
     except Exception:
         import zoneinfo
-        ids = sorted(zoneinfo.available_timezones())
-    return spark.createDataFrame([(z,) for z in ids], "zone_id string")
+        return sorted(zoneinfo.available_timezones())
 
 
 def usable_ranges(spark: SparkSession, ip_locations: DataFrame) -> DataFrame:
-    """Address ranges whose zone is a known IANA id; the others cannot give local times."""
-    zones = F.broadcast(known_zones(spark))
+    """Address ranges whose zone is a known IANA id; the others cannot give local times.
+
+    The membership test is a hash-set lookup evaluated in the scan's stage.
+    """
+    zones = ", ".join("'" + z.replace("'", "''") + "'" for z in known_zones(spark))
     return (ip_locations.select("start_ip_int", "end_ip_int", "city", "region", "country",
                                 "timezone")
-            .join(zones, F.col("timezone") == F.col("zone_id"), "left_semi"))
+            .where(F.expr(f"timezone IN ({zones})")))
 
 
 def hour_labels(time_of_day: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def game_logs_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 def log_feed_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of old-shape, new-shape and unrecognized records, with their file counts."""
     records = read_table(spark, sf_dir, "game_log_records")
-    return (records.select(feed_shape(F.col("raw_log")).alias("shape"), "log_file_name")
+    return (with_feed_shape(records, ["log_file_name"])
             .groupBy("shape")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.countDistinct("log_file_name").alias("files")))
@@ -174,9 +174,6 @@ def hour_label_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.count("hour").alias("n_hours")))
 
 
-def typed_logs_once(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Typed log rows of the given landing records (one load run)."""
-    return typed_log_rows(records)
 
 
 # Typed fields of every landed record, shared by the statements below.

@@ -1,8 +1,8 @@
 """Game log records: one JSON document per record, with file lineage.
 
 The landing table holds ``log_file_name``, ``log_file_row_id``, ``landed_ts``
-and ``raw_log``.  Documents are parsed once into a VARIANT; keys are matched
-exactly (case-sensitive) and a JSON null or an absent key both read as NULL.
+and ``raw_log``.  Each document is parsed once; keys are matched exactly
+(case-sensitive) and a JSON null or an absent key both read as NULL.
 Two record shapes share the table: older records carry ``agent`` and newer ones
 ``ip_address``.
 """
@@ -27,33 +27,36 @@ TYPED_LOG_SCHEMA = StructType([
 ])
 
 
-def doc(raw: Column) -> Column:
-    """The record parsed as a VARIANT; text that is not JSON gives NULL."""
-    return F.try_parse_json(raw)
-
+# Members read from each record; JSON field names match exactly (case-sensitive).
+LOG_FIELDS = StructType([
+    StructField("datetime_iso8601", StringType()),
+    StructField("ip_address", StringType()),
+    StructField("user_event", StringType()),
+    StructField("user_login", StringType()),
+    StructField("agent", StringType()),
+])
 
-def field_text(v: Column, key: str) -> Column:
-    """A top-level member as text; JSON null and absent both give NULL."""
-    return F.try_variant_get(v, f"$.{key}", "string")
 
+def parsed_records(records: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns beside the record's members, each document parsed exactly once.
 
-def has_value(v: Column, key: str) -> Column:
-    """True when the member is present and not JSON null."""
-    m = F.try_variant_get(v, f"$.{key}", "variant")
-    return F.coalesce(m.isNotNull() & ~F.is_variant_null(m), F.lit(False))
+    The parse sits inside a one-element generator: filters on the parsed members
+    (including the not-null filters Spark infers for join keys) then stay above
+    it instead of being pushed down and re-parsing the document per condition.
+    Text that is not JSON gives NULL members.
+    """
+    row = F.struct(*[F.col(c) for c in keep], F.from_json(F.col("raw_log"), LOG_FIELDS).alias("_doc"))
+    flat = records.select(F.inline(F.array(row)))
+    return flat.select(*keep, *[F.col(f"_doc.{f.name}").alias(f.name) for f in LOG_FIELDS.fields])
 
 
 def typed_fields(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed log fields next to the ``keep`` columns of the landing table."""
-    v = doc(F.col("raw_log"))
     keep = keep or []
-    return records.select(
-        *[F.col(c) for c in keep],
-        parse_iso_ntz(field_text(v, "datetime_iso8601")).alias("datetime_iso8601"),
-        field_text(v, "user_event").alias("user_event"),
-        field_text(v, "user_login").alias("user_login"),
-        field_text(v, "ip_address").alias("ip_address"),
-    )
+    p = parsed_records(records, keep)
+    return p.select(*keep,
+                    parse_iso_ntz(F.col("datetime_iso8601")).alias("datetime_iso8601"),
+                    "user_event", "user_login", "ip_address")
 
 
 def load_stamp() -> Column:
@@ -76,9 +79,13 @@ def current_shape_view(records: DataFrame) -> DataFrame:
             .select("ip_address", "user_event", "user_login", "datetime_iso8601", "raw_log"))
 
 
-def feed_shape(raw: Column) -> Column:
-    """'old' when ``agent`` has a value, else 'new' when ``ip_address`` has one, else 'unknown'."""
-    v = doc(raw)
-    return (F.when(has_value(v, "agent"), F.lit("old"))
-            .when(has_value(v, "ip_address"), F.lit("new"))
-            .otherwise(F.lit("unknown")))
+def with_feed_shape(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Adds ``shape``: 'old' when ``agent`` has a value, else 'new' when ``ip_address`` has one, else 'unknown'.
+
+    JSON null and an absent member both count as no value.
+    """
+    p = parsed_records(records, keep)
+    shape = (F.when(F.col("agent").isNotNull(), F.lit("old"))
+             .when(F.col("ip_address").isNotNull(), F.lit("new"))
+             .otherwise(F.lit("unknown")))
+    return p.select(*keep, shape.alias("shape"))
