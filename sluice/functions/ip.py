@@ -15,14 +15,17 @@ IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
 
 
 def ip_to_int(text: Column) -> Column:
-    """Integer value of a dotted IPv4 text, or NULL when it is not a valid address."""
+    """Integer value of a dotted IPv4 text, or NULL when it is not a valid address.
+
+    One regular-expression test guards the shape; the octets come from a plain
+    split, which keeps the expression cheap and inside generated code.
+    """
     t = F.trim(text)
-    octets = [F.regexp_extract(t, IPV4_PATTERN, i).cast("bigint") for i in range(1, 5)]
+    octets = [F.get(F.split(t, r"\.", -1), i).cast("bigint") for i in range(4)]
     valid = t.rlike(IPV4_PATTERN)
     for o in octets:
         valid = valid & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(valid, value)
+    return F.when(valid, octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3])
 
 
 def ip_join_key(ip_int: Column, bits: int = 16) -> Column:

@@ -16,7 +16,7 @@ from ..functions.ip import ip_join_key, ip_to_int
 from ..functions.timefn import utc_to_zone
 from ..operators.range_join import range_join
 from ..sources.logs import current_shape_view, typed_fields, with_feed_shape
-from ..tables import read_table
+from ..tables import read_spread, read_table
 
 ENRICHED_COLUMNS = ["ip_address", "gamer_name", "game_event_name", "game_event_utc", "city",
                     "region", "country", "gamer_ltz_name", "game_event_ltz", "dow_name",
@@ -92,7 +92,7 @@ def enriched_from_records(spark: SparkSession, records: DataFrame, ip_locations:
 # ---------------------------------------------------------------- registered queries
 
 def _inputs(spark, sf_dir):
-    return (read_table(spark, sf_dir, "game_log_records"), read_table(spark, sf_dir, "ip_locations"),
+    return (read_spread(spark, sf_dir, "game_log_records"), read_table(spark, sf_dir, "ip_locations"),
             read_table(spark, sf_dir, "time_of_day_lu"))
 
 
@@ -111,12 +111,12 @@ def enrich_game_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def game_logs_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed fields of current-shape records (those carrying an IP address), raw text kept."""
-    return current_shape_view(read_table(spark, sf_dir, "game_log_records"))
+    return current_shape_view(read_spread(spark, sf_dir, "game_log_records"))
 
 
 def log_feed_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of old-shape, new-shape and unrecognized records, with their file counts."""
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     return (with_feed_shape(records, ["log_file_name"])
             .groupBy("shape")
             .agg(F.count(F.lit(1)).alias("records"),
@@ -125,7 +125,7 @@ def log_feed_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ip_address_integers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct address text of the logs with its integer, join key and record count."""
-    t = typed_fields(read_table(spark, sf_dir, "game_log_records"))
+    t = typed_fields(read_spread(spark, sf_dir, "game_log_records"))
     counted = (t.where(F.col("ip_address").isNotNull())
                .groupBy("ip_address").agg(F.count(F.lit(1)).alias("records")))
     ip_int = ip_to_int(F.col("ip_address"))
@@ -139,7 +139,7 @@ def ip_range_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     Addresses are deduplicated before the range join, so a hot address costs one
     row there.
     """
-    t = typed_fields(read_table(spark, sf_dir, "game_log_records"))
+    t = typed_fields(read_spread(spark, sf_dir, "game_log_records"))
     addrs = (t.select(F.trim("ip_address").alias("ip_address"))
              .withColumn("ip_int", ip_to_int(F.col("ip_address")))
              .where(F.col("ip_int").isNotNull())
@@ -156,7 +156,7 @@ def render_event_in_zones(spark: SparkSession, sf_dir: str,
     """Each timed event's UTC time beside its wall-clock time in several fixed zones."""
     zones = zones or {"nairobi": "Africa/Nairobi", "funafuti": "Pacific/Funafuti",
                       "shanghai": "Asia/Shanghai", "denver": "America/Denver"}
-    t = typed_fields(read_table(spark, sf_dir, "game_log_records"),
+    t = typed_fields(read_spread(spark, sf_dir, "game_log_records"),
                      keep=["log_file_name", "log_file_row_id"])
     t = t.where(F.col("datetime_iso8601").isNotNull())
     return t.select("log_file_name", "log_file_row_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefn import format_millis, minutes_crossed
 from ..operators.ordered import lead_by_key, ordered_concat_by_key
-from ..tables import read_table
+from ..tables import read_spread, read_table
 from .game_logs import ENRICHED_COLUMNS, MERGE_KEY, enriched_from_records
 
 ARRIVAL = ["landed_ts", "log_file_name", "log_file_row_id"]
@@ -39,7 +39,7 @@ def first_arrivals(enriched: DataFrame, keys: list[str] = MERGE_KEY,
 
 def final_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The enriched table as the incremental merge leaves it after all files have arrived."""
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     enriched = enriched_from_records(spark, records, read_table(spark, sf_dir, "ip_locations"),
                                      read_table(spark, sf_dir, "time_of_day_lu"), keep=ARRIVAL)
     return first_arrivals(enriched).select(*ENRICHED_COLUMNS)

@@ -10,7 +10,7 @@ from ..operators.merge import merge_insert, merge_update
 from ..operators.table_store import StoredTable
 from ..session import job_dir
 from ..sources.logs import TYPED_LOG_SCHEMA, current_shape_view, typed_log_rows
-from ..tables import read_table
+from ..tables import read_spread, read_table
 from .game_logs import ENRICHED_COLUMNS, MERGE_KEY, enriched_from_records
 from .gamer_analytics import final_enriched
 
@@ -30,7 +30,7 @@ def load_new_files(records: DataFrame, table: StoredTable) -> DataFrame:
 
 def load_game_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all landed records into the typed log table, then run the load again (adds nothing)."""
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     table = StoredTable(spark, job_dir(spark, "typed_logs"))
     load_new_files(records, table)
     load_new_files(records, table)
@@ -42,7 +42,7 @@ def truncate_reload_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The loaded-file record is the table itself, so emptying it forgets them.
     """
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     table = StoredTable(spark, job_dir(spark, "typed_logs"))
     load_new_files(records, table)
     table.truncate(TYPED_LOG_SCHEMA)
@@ -54,7 +54,7 @@ SPLIT = (2025, 3, 20)
 
 
 def _split_enriched(spark, sf_dir):
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     enriched = enriched_from_records(spark, records, read_table(spark, sf_dir, "ip_locations"),
                                      read_table(spark, sf_dir, "time_of_day_lu"), keep=["landed_ts"])
     before = F.col("landed_ts") < utc_instant(*SPLIT)
@@ -91,7 +91,7 @@ def merge_update_matched_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_enriched_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Back up the enriched table, then update the original; the backup keeps the old rows."""
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     enriched = enriched_from_records(spark, records, read_table(spark, sf_dir, "ip_locations"),
                                      read_table(spark, sf_dir, "time_of_day_lu"))
     root = job_dir(spark, "enriched_logs")
@@ -116,7 +116,7 @@ def backlog(records: DataFrame, last_load, data_end) -> DataFrame:
 
 
 def log_backlog_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     return backlog(records, utc_instant(2025, 4, 1), utc_instant(2025, 4, 8))
 
 
@@ -144,7 +144,7 @@ def reconcile_counts(stages: list[tuple[str, DataFrame]], files: DataFrame,
 
 
 def reconcile_pipeline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    records = read_table(spark, sf_dir, "game_log_records")
+    records = read_spread(spark, sf_dir, "game_log_records")
     return reconcile_counts([("raw_records", records),
                              ("view_records", current_shape_view(records)),
                              ("enriched_records", final_enriched(spark, sf_dir))], records)
