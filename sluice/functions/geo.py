@@ -95,8 +95,8 @@ def _part_length(part: Column) -> Column:
     n = F.size(part)
     steps = F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))
     seg = F.transform(steps, lambda i: F.when(i < n, haversine(
-        part.getItem(i - 1).getField("lng"), part.getItem(i - 1).getField("lat"),
-        part.getItem(i).getField("lng"), part.getItem(i).getField("lat"))).otherwise(F.lit(0.0)))
+        F.get(part, i - 1).getField("lng"), F.get(part, i - 1).getField("lat"),
+        F.get(part, i).getField("lng"), F.get(part, i).getField("lat"))).otherwise(F.lit(0.0)))
     return F.aggregate(seg, F.lit(0.0), lambda acc, x: acc + x)
 
 
@@ -130,12 +130,21 @@ def plain_number(x: Column) -> Column:
     """Text of a double with no exponent that reads back to the same double.
 
     Spark prints the shortest round-trip digits but switches to exponent form
-    outside [1e-3, 1e7); the decimal cast expands those digits without rounding.
+    (``1.0E-4``) outside [1e-3, 1e7); those digits are re-written with the
+    decimal point moved, so no digit is added or lost.
     """
     s = x.cast("string")
-    as_dec = F.regexp_replace(F.regexp_replace(
-        x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
-    return F.when(s.rlike("[eE]"), as_dec).otherwise(s)
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, pattern, 1)
+    digits = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_extract(s, pattern, 3))
+    point = F.regexp_extract(s, pattern, 4).cast("int") + 1
+    n = F.length(digits)
+    body = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+            .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."),
+                                digits.substr(point + 1, n))))
+    trimmed = F.regexp_replace(F.regexp_replace(body, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(s.rlike("E"), F.concat(sign, trimmed)).otherwise(s)
 
 
 def radius_box(lng: float, lat: float, radius_m: float):
