@@ -246,7 +246,7 @@ FROM addr WHERE datetime_iso8601 IS NOT NULL
 ENRICHED_EVENTS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
 , zones AS (SELECT name FROM pg_timezone_names()),
 located AS (
-  SELECT a.ip_address, a.user_login AS gamer_name, a.user_event AS game_event_name,
+  SELECT a.landed_ts, a.log_file_name, a.log_file_row_id, a.ip_address, a.user_login AS gamer_name, a.user_event AS game_event_name,
          a.datetime_iso8601 AS game_event_utc, l.city, l.region, l.country,
          l.timezone AS gamer_ltz_name,
          timezone(l.timezone, a.datetime_iso8601 AT TIME ZONE 'UTC') AS game_event_ltz
@@ -257,6 +257,10 @@ SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, co
 FROM located LEFT JOIN time_of_day_lu t ON hour(game_event_ltz) = t.hour
 """
 
+# The same enrichment keeping each row's arrival (landed time, file, row) for deduplication.
+ENRICHED_WITH_ARRIVAL_SQL = ENRICHED_EVENTS_SQL.replace(
+    "SELECT ip_address, gamer_name,", "SELECT landed_ts, log_file_name, log_file_row_id, ip_address, gamer_name,")
+
 HOUR_LABEL_LISTS_SQL = """
 SELECT tod_name, string_agg(CAST(hour AS VARCHAR), ',' ORDER BY hour) AS hours,
        count(hour)::BIGINT AS n_hours

@@ -130,3 +130,87 @@ def approx_gamers_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     e = final_enriched(spark, sf_dir)
     r = approx_distinct_by_group(e, "country", "gamer_name")
     return r.select("country", F.col("_n").alias("approx_gamers"), "events")
+
+
+def _final_enriched_sql() -> str:
+    from .game_logs import ENRICHED_WITH_ARRIVAL_SQL
+    return f"""
+enriched AS ({ENRICHED_WITH_ARRIVAL_SQL}),
+final AS (
+  SELECT * EXCLUDE (landed_ts, log_file_name, log_file_row_id) FROM enriched
+  WHERE gamer_name IS NOT NULL AND game_event_utc IS NOT NULL AND game_event_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY gamer_name, game_event_utc, game_event_name
+                             ORDER BY landed_ts, log_file_name, log_file_row_id) = 1
+  UNION ALL
+  SELECT * EXCLUDE (landed_ts, log_file_name, log_file_row_id) FROM enriched
+  WHERE gamer_name IS NULL OR game_event_utc IS NULL OR game_event_name IS NULL)
+"""
+
+
+def session_lengths_sql() -> str:
+    return "WITH " + _final_enriched_sql() + """
+SELECT gamer_name, game_event_ltz AS login,
+       lead(game_event_ltz) OVER (PARTITION BY gamer_name ORDER BY game_event_ltz) AS logout,
+       coalesce(date_diff('minute', game_event_ltz, logout), 0)::BIGINT AS game_session_length
+FROM final
+"""
+
+
+def login_logout_sql() -> str:
+    return "WITH " + _final_enriched_sql() + """
+, e AS (
+  SELECT gamer_name, game_event_utc, lower(trim(game_event_name)) AS kind FROM final
+  WHERE gamer_name IS NOT NULL AND game_event_utc IS NOT NULL
+    AND lower(trim(game_event_name)) IN ('login', 'logout')),
+n AS (
+  SELECT *, lead(game_event_utc) OVER w AS next_utc, lead(kind) OVER w AS next_kind FROM e
+  WINDOW w AS (PARTITION BY gamer_name ORDER BY game_event_utc, kind = 'logout'))
+SELECT gamer_name, game_event_utc AS login_utc,
+       CASE WHEN next_kind = 'logout' THEN next_utc END AS logout_utc,
+       date_diff('minute', game_event_utc, CASE WHEN next_kind = 'logout' THEN next_utc END)::BIGINT AS minutes
+FROM n WHERE kind = 'login'
+"""
+
+
+def event_time_lists_sql() -> str:
+    return "WITH " + _final_enriched_sql() + """
+SELECT gamer_name,
+       string_agg(strftime(game_event_ltz, '%Y-%m-%d %H:%M:%S.%g'), ' / ' ORDER BY game_event_ltz) AS login_and_logout,
+       count(*)::BIGINT AS events
+FROM final GROUP BY gamer_name
+"""
+
+
+def daypart_counts_sql() -> str:
+    return "WITH " + _final_enriched_sql() + """
+SELECT country, dow_name, tod_name, count(*)::BIGINT AS events,
+       count(DISTINCT gamer_name)::BIGINT AS gamers,
+       coalesce(sum(CASE WHEN lower(trim(game_event_name)) = 'login' THEN 1 ELSE 0 END), 0)::BIGINT AS logins
+FROM final GROUP BY country, dow_name, tod_name
+"""
+
+
+def daily_active_sql() -> str:
+    return "WITH " + _final_enriched_sql() + """
+SELECT CAST(game_event_ltz AS DATE) AS local_date, country,
+       count(DISTINCT gamer_name)::BIGINT AS active_gamers, count(*)::BIGINT AS events
+FROM final GROUP BY 1, 2
+"""
+
+
+def exact_gamers_by_country_sql() -> str:
+    """Exact distinct gamers per country (the estimate must stay within 5% of these)."""
+    return "WITH " + _final_enriched_sql() + """
+SELECT country, count(DISTINCT gamer_name)::BIGINT AS approx_gamers, count(*)::BIGINT AS events
+FROM final GROUP BY country
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    return {
+        "game_session_lengths": session_lengths_sql(),
+        "login_logout_sessions": login_logout_sql(),
+        "gamer_event_time_lists": event_time_lists_sql(),
+        "events_by_daypart": daypart_counts_sql(),
+        "daily_active_gamers_by_country": daily_active_sql(),
+    }

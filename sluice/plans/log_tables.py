@@ -148,3 +148,33 @@ def reconcile_pipeline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile_counts([("raw_records", records),
                              ("view_records", current_shape_view(records)),
                              ("enriched_records", final_enriched(spark, sf_dir))], records)
+
+
+BACKLOG_SQL = """
+SELECT log_file_name, min(landed_ts) AS landed_ts, count(*)::BIGINT AS records,
+       floor((epoch_us(TIMESTAMPTZ '2025-04-08 00:00:00+00') - epoch_us(min(landed_ts))) / 60000000)::BIGINT AS minutes_waiting
+FROM game_log_records WHERE landed_ts > TIMESTAMPTZ '2025-04-01 00:00:00+00'
+GROUP BY log_file_name
+"""
+
+
+def reconcile_sql() -> str:
+    from .game_logs import CURRENT_SHAPE_VIEW_SQL
+    from .gamer_analytics import _final_enriched_sql
+    return "WITH " + _final_enriched_sql() + f"""
+, view_rows AS ({CURRENT_SHAPE_VIEW_SQL}),
+n AS (SELECT count(DISTINCT log_file_name) AS files FROM game_log_records),
+c AS (
+  SELECT 'files' AS stage, (SELECT files FROM n) AS found
+  UNION ALL SELECT 'raw_records', count(*) FROM game_log_records
+  UNION ALL SELECT 'view_records', count(*) FROM view_rows
+  UNION ALL SELECT 'enriched_records', count(*) FROM final)
+SELECT stage, found::BIGINT AS found,
+       CASE WHEN stage <> 'files' THEN (SELECT files FROM n) * 10 END::BIGINT AS expected,
+       CASE WHEN stage <> 'files' THEN found = (SELECT files FROM n) * 10 END AS matches
+FROM c
+"""
+
+
+def reference_sql() -> dict[str, str]:
+    return {"log_backlog_report": BACKLOG_SQL, "reconcile_pipeline_counts": reconcile_sql()}

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 def by_query() -> dict[str, str]:
     """Query name to its reference SQL."""
-    from . import catalog, game_logs, orders, places, shared, trails, tweets, ways
+    from . import (catalog, game_logs, gamer_analytics, log_tables, orders, places, shared, trails,
+                   tweets, ways)
     out: dict[str, str] = {}
     for mod in (catalog, game_logs, orders, places, shared, trails, tweets, ways):
         out.update(getattr(mod, "REFERENCE_SQL", {}))
+    out.update(gamer_analytics.reference_sql())
+    out.update(log_tables.reference_sql())
     return out
