@@ -127,8 +127,17 @@ def approx_distinct_by_group(df: DataFrame, group: str, value: str, rsd: float =
 
 
 def approx_gamers_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
-    e = final_enriched(spark, sf_dir)
-    r = approx_distinct_by_group(e, "country", "gamer_name")
+    """Estimated distinct gamers and exact events per country.
+
+    The two columns the estimate reads are stored once, so the sketch pass and
+    the exact recount of small countries scan a narrow table instead of
+    recomputing the enrichment.
+    """
+    from ..operators.table_store import StoredTable
+    from ..session import job_dir
+    narrow = StoredTable(spark, job_dir(spark, "country_gamers"))
+    narrow.write(final_enriched(spark, sf_dir).select("country", "gamer_name"))
+    r = approx_distinct_by_group(narrow.read(), "country", "gamer_name")
     return r.select("country", F.col("_n").alias("approx_gamers"), "events")
 
 
