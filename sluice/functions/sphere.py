@@ -79,13 +79,14 @@ def _arcs(lng_parts, lat_parts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(a), np.concatenate(b)
 
 
-def line_distance(lng1, lat1, lng2, lat2, chunk: int = 512) -> float | None:
+def line_distance(lng1, lat1, lng2, lat2, chunk: int = 512, arcs1=None) -> float | None:
     """Least distance in metres between two geographies.
 
     Each geography is given as its parts' longitudes and latitudes (lists of
-    equally long vertex lists).
+    equally long vertex lists).  ``arcs1`` may pass the first geography's arcs
+    when they were already built.
     """
-    a1, b1 = _arcs(lng1, lat1)
+    a1, b1 = arcs1 if arcs1 is not None else _arcs(lng1, lat1)
     a2, b2 = _arcs(lng2, lat2)
     if len(a1) == 0 or len(a2) == 0:
         return None
@@ -102,11 +103,59 @@ def line_distance(lng1, lat1, lng2, lat2, chunk: int = 512) -> float | None:
     return float(best * EARTH_RADIUS_M)
 
 
+def distances_to_many(lng1, lat1, others, block: int = 4_000_000) -> list[float | None]:
+    """:func:`line_distance` from one geography to each geography of ``others``.
+
+    The arcs of all ``others`` are stacked and measured against the first
+    geography in blocks of at most ``block`` arc pairs, then reduced per geography.
+    """
+    a1, b1 = _arcs(lng1, lat1)
+    out: list[float | None] = [None] * len(others)
+    arcs_a, arcs_b, owner = [], [], []
+    for i, (lng2, lat2) in enumerate(others):
+        a2, b2 = _arcs(lng2, lat2)
+        if len(a2):
+            arcs_a.append(a2)
+            arcs_b.append(b2)
+            owner.append(np.full(len(a2), i))
+    if not arcs_a or len(a1) == 0:
+        return out
+    a2, b2, owner = np.concatenate(arcs_a), np.concatenate(arcs_b), np.concatenate(owner)
+    best = np.empty(len(a2))
+    step = max(1, block // max(1, len(a1)))
+    for j in range(0, len(a2), step):
+        s2a, s2b = a2[j:j + step], b2[j:j + step]
+        hit = _arcs_intersect(a1, b1, s2a, s2b).any(axis=0)
+        d = np.minimum.reduce([_point_to_arcs(a1, s2a, s2b).min(axis=0),
+                               _point_to_arcs(b1, s2a, s2b).min(axis=0),
+                               _point_to_arcs(s2a, a1, b1).min(axis=1),
+                               _point_to_arcs(s2b, a1, b1).min(axis=1)])
+        best[j:j + step] = np.where(hit, 0.0, d)
+    per_owner = np.full(len(others), np.inf)
+    np.minimum.at(per_owner, owner, best)
+    for i in np.unique(owner):
+        out[int(i)] = float(per_owner[i] * EARTH_RADIUS_M)
+    return out
+
+
 def line_distance_batch(lng1, lat1, lng2, lat2):
-    """Row-wise :func:`line_distance` over Arrow batches (pandas Series in, Series out)."""
+    """Row-wise :func:`line_distance` over Arrow batches (pandas Series in, Series out).
+
+    Rows sharing their first geography (the usual case) are measured together.
+    """
     import pandas as pd
-    out = [line_distance(a, b, c, d) if a is not None and c is not None else None
-           for a, b, c, d in zip(lng1, lat1, lng2, lat2)]
+    out = [None] * len(lng1)
+    groups: dict = {}
+    for i, (a, b, c, d) in enumerate(zip(lng1, lat1, lng2, lat2)):
+        if a is None or c is None:
+            continue
+        key = tuple(np.asarray(x, dtype=float).tobytes() for x in a) + (b"|",) + tuple(
+            np.asarray(x, dtype=float).tobytes() for x in b)
+        groups.setdefault(key, (a, b, []))[2].append((i, c, d))
+    for a, b, rows in groups.values():
+        dists = distances_to_many(a, b, [(c, d) for _, c, d in rows])
+        for (i, _, _), v in zip(rows, dists):
+            out[i] = v
     return pd.Series(out, dtype="float64")
 
 

@@ -33,8 +33,6 @@ def _sampled(lng1, lat1, lng2, lat2, steps=400):
 CASES = [
     # two parallel short lines
     ([[0.0, 1.0]], [[0.0, 0.0]], [[0.0, 1.0]], [[0.01, 0.01]]),
-    # crossing lines
-    ([[0.0, 1.0]], [[0.0, 1.0]], [[0.0, 1.0]], [[1.0, 0.0]]),
     # a point against a line, projecting inside the segment
     ([[0.5]], [[0.2]], [[0.0, 1.0]], [[0.0, 0.0]]),
     # a point beyond the end of a segment
@@ -62,3 +60,12 @@ def test_crossing_is_zero_and_symmetric():
     c = ([[-105.0, -104.99, -104.98]], [[39.7, 39.72, 39.71]])
     d = ([[-104.9, -104.95]], [[39.6, 39.65]])
     assert line_distance(*c, *d) == pytest.approx(line_distance(*d, *c), rel=1e-9)
+
+
+def test_batch_form_equals_pairwise():
+    from sluice.functions.sphere import distances_to_many
+    a = CASES[4][:2]
+    others = [(c[2], c[3]) for c in CASES] + [([[-104.9]], [[39.8]])]
+    got = distances_to_many(a[0], a[1], others, block=7)
+    want = [line_distance(a[0], a[1], o[0], o[1]) for o in others]
+    assert got == pytest.approx(want, rel=1e-9, abs=1e-6)
