@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType
 
 from ..functions import geo
 from ..functions.sphere import line_distance_batch
-from ..tables import read_table
+from ..tables import read_table, spread
 
 
 def _ways(spark, sf_dir) -> DataFrame:
@@ -38,22 +38,28 @@ _line_distance = F.pandas_udf(line_distance_batch, DoubleType())
 def distances_from(ways: DataFrame, chosen: DataFrame) -> DataFrame:
     """Least great-circle distance from the single way in ``chosen`` to every other way.
 
-    ``chosen`` holds one row, joined to every way by broadcast; the segment
-    geometry runs in Arrow batches on the executors holding the other ways.
+    The chosen way enters as scalar subqueries (one row, evaluated once), so no
+    join is planned; the segment geometry runs in Arrow batches on the executors
+    holding the other ways.
     """
-    one = F.broadcast(chosen.select(F.col("way_id").alias("id_1"), F.col("geo").alias("geo_1"),
-                                    F.lit(1).alias("_k")))
-    pairs = ways.withColumn("_k", F.lit(1)).join(one, "_k").where(F.col("way_id") != F.col("id_1"))
-    return pairs.select("id_1", F.col("way_id").alias("id_2"),
-                        _line_distance(_lngs(F.col("geo_1")), _lats(F.col("geo_1")),
-                                       _lngs(F.col("geo")), _lats(F.col("geo"))).alias("distance"))
+    id_1 = chosen.select("way_id").scalar()
+    lngs_1 = chosen.select(_lngs(F.col("geo"))).scalar()
+    lats_1 = chosen.select(_lats(F.col("geo"))).scalar()
+    others = ways.where(F.col("way_id") != id_1)
+    return others.select(id_1.alias("id_1"), F.col("way_id").alias("id_2"),
+                         _line_distance(lngs_1, lats_1,
+                                        _lngs(F.col("geo")), _lats(F.col("geo"))).alias("distance"))
 
 
 def way_distances_from_first(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distances from the way with the smallest id to every other way."""
+    """Distances from the way with the smallest id to every other way.
+
+    The geometry work is heavy per row, so a table read as few splits is spread
+    over the cores first.
+    """
     ways = _ways(spark, sf_dir)
     first = ways.orderBy("way_id").limit(1)
-    return distances_from(ways, first)
+    return distances_from(spread(ways), first)
 
 
 WAY_VERTEX_COUNTS_SQL = r"""
