@@ -49,21 +49,29 @@ class StoredTable:
     spark: SparkSession
     root: str
 
-    def segments(self) -> list[tuple[int, str]]:
+    def _committed(self) -> list[tuple[int, str, str]]:
         out = []
         for name in list_dir(self.spark, self.root):
-            num, _, kind = name[1:].partition("-")
+            num, _, rest = name[1:].partition("-")
+            kind = rest.split("-", 1)[0]
             if name.startswith("v") and num.isdigit() and kind in ("base", "delta") and path_exists(
                     self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append((int(num), kind))
+                out.append((int(num), kind, name))
         return sorted(out)
 
+    def segments(self) -> list[tuple[int, str]]:
+        return [(n, kind) for n, kind, _ in self._committed()]
+
     def current_paths(self) -> list[str]:
-        segs = self.segments()
-        bases = [i for i, (_, kind) in enumerate(segs) if kind == "base"]
+        segs = self._committed()
+        bases = [i for i, (_, kind, _) in enumerate(segs) if kind == "base"]
         if not bases:
             return []
-        return [f"{self.root}/v{n:06d}-{kind}" for n, kind in segs[bases[-1]:]]
+        return [f"{self.root}/{name}" for _, _, name in segs[bases[-1]:]]
+
+    def has_tag(self, tag: str) -> bool:
+        """Whether a committed segment of the current state carries ``tag``."""
+        return any(p.endswith(f"-delta-{tag}") for p in self.current_paths())
 
     def current_path(self) -> str | None:
         paths = self.current_paths()
@@ -80,9 +88,10 @@ class StoredTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
 
-    def _commit(self, df: DataFrame, kind: str, partition_by: list[str] | None) -> str:
+    def _commit(self, df: DataFrame, kind: str, partition_by: list[str] | None,
+                tag: str | None = None) -> str:
         segs = self.segments()
-        nxt = f"{self.root}/v{(segs[-1][0] + 1 if segs else 1):06d}-{kind}"
+        nxt = f"{self.root}/v{(segs[-1][0] + 1 if segs else 1):06d}-{kind}" + (f"-{tag}" if tag else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -93,11 +102,15 @@ class StoredTable:
         """Commit ``df`` as the complete next state and return its path."""
         return self._commit(df, "base", partition_by)
 
-    def append(self, df: DataFrame) -> str:
-        """Commit ``df`` as rows added to the current state; earlier segments are untouched."""
+    def append(self, df: DataFrame, tag: str | None = None) -> str:
+        """Commit ``df`` as rows added to the current state; earlier segments are untouched.
+
+        A ``tag`` (letters, digits, ``_``) names the segment so that a job can tell
+        whether its batch was already committed.
+        """
         if not self.exists():
-            return self.write(df)
-        return self._commit(df, "delta", None)
+            self.truncate(df.schema)
+        return self._commit(df, "delta", None, tag)
 
     def truncate(self, schema: StructType) -> str:
         """Commit an empty state that keeps ``schema``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefn import utc_instant
-from ..operators.merge import merge_insert, merge_update
+from ..operators.merge import merge_update, unmatched
 from ..operators.table_store import StoredTable
 from ..session import job_dir
 from ..sources.logs import TYPED_LOG_SCHEMA, current_shape_view, typed_log_rows
@@ -62,17 +62,30 @@ def _split_enriched(spark, sf_dir):
             enriched.where(~before).select(*ENRICHED_COLUMNS), records)
 
 
+def merge_new_into(table: StoredTable, source: DataFrame, keys: list[str], batch: str) -> bool:
+    """Insert the source rows whose key matches no row of ``table``, as batch ``batch``.
+
+    The inserted rows are committed as one segment tagged with the batch name,
+    atomically; running the same batch again finds that segment and adds
+    nothing.  Source rows with a NULL key part never match, so a new batch
+    inserts them all.  Returns whether rows were committed.
+    """
+    if table.has_tag(batch):
+        return False
+    table.append(unmatched(source, table.read(), keys), tag=batch)
+    return True
+
+
 def merge_new_enriched_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Insert unseen events of later files into the enriched table of earlier files, twice.
+    """Insert unseen events of later files into the enriched table of earlier files.
 
-    Each merge commits the full next state as a new version; the second merge,
-    run on the first one's output, adds nothing.
+    The merge is then run again with the same batch, which adds nothing.
     """
     target, source, _ = _split_enriched(spark, sf_dir)
     table = StoredTable(spark, job_dir(spark, "enriched_logs"))
     table.write(target)
-    table.write(merge_insert(table.read(), source, MERGE_KEY))
-    table.write(merge_insert(table.read(), source, MERGE_KEY))
+    merge_new_into(table, source, MERGE_KEY, "later_files")
+    merge_new_into(table, source, MERGE_KEY, "later_files")
     return table.read()
 
 
@@ -176,5 +189,44 @@ FROM c
 """
 
 
+def _split_sql() -> str:
+    from .game_logs import ENRICHED_WITH_ARRIVAL_SQL
+    cols = ("ip_address, gamer_name, game_event_name, game_event_utc, city, region, country, "
+            "gamer_ltz_name, game_event_ltz, dow_name, tod_name")
+    return f"""
+enriched AS ({ENRICHED_WITH_ARRIVAL_SQL}),
+target AS (SELECT {cols} FROM enriched WHERE landed_ts < TIMESTAMPTZ '2025-03-20 00:00:00+00'),
+source AS (SELECT {cols} FROM enriched WHERE landed_ts >= TIMESTAMPTZ '2025-03-20 00:00:00+00')
+"""
+
+
+def merge_new_sql() -> str:
+    return "WITH " + _split_sql() + """
+SELECT * FROM target
+UNION ALL
+SELECT * FROM source s WHERE NOT EXISTS (
+  SELECT 1 FROM target t WHERE t.gamer_name = s.gamer_name AND t.game_event_utc = s.game_event_utc
+                           AND t.game_event_name = s.game_event_name)
+"""
+
+
+def merge_update_sql() -> str:
+    from .game_logs import _TYPED_RECORDS_SQL
+    return "WITH " + _TYPED_RECORDS_SQL + ", " + _split_sql() + """
+, later AS (SELECT * FROM addr WHERE ip_address IS NOT NULL
+            AND landed_ts >= TIMESTAMPTZ '2025-03-20 00:00:00+00')
+SELECT CASE WHEN EXISTS (SELECT 1 FROM later l WHERE l.user_login = t.gamer_name
+                           AND l.datetime_iso8601 = t.game_event_utc AND l.user_event = t.game_event_name)
+            THEN 'updated' ELSE t.ip_address END AS ip_address,
+       gamer_name, game_event_name, game_event_utc, city, region, country, gamer_ltz_name,
+       game_event_ltz, dow_name, tod_name
+FROM target t
+"""
+
+
 def reference_sql() -> dict[str, str]:
-    return {"log_backlog_report": BACKLOG_SQL, "reconcile_pipeline_counts": reconcile_sql()}
+    from .game_logs import ENRICHED_EVENTS_SQL
+    return {"log_backlog_report": BACKLOG_SQL, "reconcile_pipeline_counts": reconcile_sql(),
+            "merge_new_enriched_logs": merge_new_sql(),
+            "merge_update_matched_logs": merge_update_sql(),
+            "snapshot_enriched_logs": ENRICHED_EVENTS_SQL}

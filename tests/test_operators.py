@@ -236,3 +236,15 @@ def test_stored_table_versions_are_independent(spark, tmp_path):
     t.truncate(t.read().schema)
     assert t.read().count() == 0 and t.read().columns == ["x"]
     assert sorted(r["x"] for r in snap.read().collect()) == [1, 2]
+
+
+def test_tagged_merge_batch_is_idempotent(spark, tmp_path):
+    from sluice.plans.log_tables import merge_new_into
+    t = StoredTable(spark, str(tmp_path / "enriched"))
+    t.write(_logs(spark, [("a", 1, "in", "t1")]))
+    source = _logs(spark, [("a", 1, "in", "s1"), ("b", 2, "in", "s2"), (None, 3, "in", "s3")])
+    assert merge_new_into(t, source, KEYS, "batch_1")
+    assert not merge_new_into(t, source, KEYS, "batch_1")
+    assert sorted(r["v"] for r in t.read().collect()) == ["s2", "s3", "t1"]
+    assert merge_new_into(t, source, KEYS, "batch_2")
+    assert sorted(r["v"] for r in t.read().collect()) == ["s2", "s3", "s3", "t1"]
