@@ -37,7 +37,6 @@ class DelimitedFormat:
     quote: str | None = None
     strip_line_breaks: bool = False
     drop_empty: bool = False
-    drop_blank_records: bool = False
 
 
 def files_in(stage: DataFrame, folder: str) -> DataFrame:
@@ -62,8 +61,6 @@ def records(files: DataFrame, fmt: DelimitedFormat) -> DataFrame:
     out = out.where(F.col("record_no") > fmt.skip_header)
     if fmt.drop_empty:
         out = out.where(F.col("record") != "")
-    if fmt.drop_blank_records:
-        out = out.where(F.col("record") != "")
     return out
 
 
