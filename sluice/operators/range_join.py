@@ -29,11 +29,13 @@ def _explode(ranges: DataFrame, lo: str, hi: str, bits: int) -> DataFrame:
 
 def range_join(points: DataFrame, point_col: str, ranges: DataFrame, lo: str, hi: str,
                how: str = "inner", max_fine_buckets: int = 64,
-               broadcast_max_rows: int = 2_000_000) -> DataFrame:
+               broadcast_max_rows: int = 500_000) -> DataFrame:
     """Join each point row to every range row with ``lo <= point <= hi``.
 
     ``how`` is ``inner`` or ``left`` (points without a range keep NULL range
-    columns).  Column names of the two sides must not collide.
+    columns).  Column names of the two sides must not collide.  The default
+    broadcast limit of 500,000 exploded rows keeps the broadcast table to tens of
+    megabytes for location-style rows.
     """
     span = F.shiftright(F.col(hi), FINE_BITS) - F.shiftright(F.col(lo), FINE_BITS) + 1
     valid = ranges.where(F.col(lo).isNotNull() & F.col(hi).isNotNull() & (F.col(lo) <= F.col(hi)))

@@ -117,8 +117,10 @@ def approx_distinct_by_group(df: DataFrame, group: str, value: str, rsd: float =
     """
     est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_approx"),
                                 F.count(F.lit(1)).alias("events"))
+    # The list of small groups is left to adaptive execution, which broadcasts
+    # it only when its measured size is below the broadcast threshold.
     small = est.where(F.col("_approx") < exact_below).select(group)
-    exact = (df.join(F.broadcast(small), df[group].eqNullSafe(small[group]), "left_semi")
+    exact = (df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
              .groupBy(group).agg(F.countDistinct(value).alias("_exact")))
     joined = est.join(exact, est[group].eqNullSafe(exact[group]), "left").select(
         est[group], F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("_n"),
