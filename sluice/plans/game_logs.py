@@ -276,3 +276,64 @@ REFERENCE_SQL = {
     "enrich_game_logs": ENRICHED_EVENTS_SQL,
     "hour_label_lists": HOUR_LABEL_LISTS_SQL,
 }
+
+
+def late_event_report(spark: SparkSession, sf_dir: str, late_minutes: int = 60) -> DataFrame:
+    """Per landed file: its records, how many events are late, and the largest delay.
+
+    An event is late when its time is more than ``late_minutes`` before its
+    file's landing time; late events are still loaded and merged like any other,
+    so this sizes how far back a merge must look.
+    """
+    from ..functions.timefn import minute_ordinal
+    t = typed_fields(read_spread(spark, sf_dir, "game_log_records"),
+                     keep=["log_file_name", "landed_ts"])
+    # Both sides as minutes since 1970-01-01 00:00 UTC, independent of the session zone:
+    # the landing instant from its epoch microseconds, the event from its UTC wall clock.
+    delay = F.col("_landed_min") - F.col("_event_min")
+    t = (t.withColumn("_landed_min", F.floor(F.unix_micros("landed_ts") / 60_000_000))
+         .withColumn("_event_min", minute_ordinal(F.col("datetime_iso8601"))))
+    return (t.groupBy("log_file_name")
+            .agg(F.min("landed_ts").alias("landed_ts"), F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(delay > late_minutes, True)).alias("late_records"),
+                 F.max(delay).cast("bigint").alias("max_delay_minutes")))
+
+
+def ip_range_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each address range with the next range in start order, flagged as overlapping or leaving a gap.
+
+    The next range comes from the skew-safe next-row operator with no key: the
+    whole table is one ordered sequence, range-partitioned so no task holds it all.
+    """
+    from ..operators.ordered import lead_by_key
+    ranges = read_table(spark, sf_dir, "ip_locations").select("start_ip", "end_ip", "start_ip_int",
+                                                              "end_ip_int")
+    nxt = lead_by_key(ranges, [], ["start_ip_int", "end_ip_int"],
+                      F.struct(F.col("start_ip").alias("ip"), F.col("start_ip_int").alias("n")), "next_range")
+    gap = F.col("next_range").getField("n") - F.col("end_ip_int") - 1
+    return nxt.select("start_ip", "end_ip", F.col("next_range").getField("ip").alias("next_start_ip"),
+                      (gap < 0).alias("overlaps_next"),
+                      F.when(gap > 0, gap).otherwise(F.lit(0)).cast("bigint").alias("gap_addresses"))
+
+
+LATE_EVENTS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
+, d AS (SELECT log_file_name, landed_ts,
+               date_diff('minute', datetime_iso8601, timezone('UTC', landed_ts)) AS delay FROM addr)
+SELECT log_file_name, min(landed_ts) AS landed_ts, count(*)::BIGINT AS records,
+       count(CASE WHEN delay > 60 THEN 1 END)::BIGINT AS late_records, max(delay)::BIGINT AS max_delay_minutes
+FROM d GROUP BY log_file_name
+"""
+
+RANGE_GAPS_SQL = """
+WITH n AS (
+  SELECT start_ip, end_ip, end_ip_int,
+         lead(start_ip) OVER (ORDER BY start_ip_int, end_ip_int) AS next_start_ip,
+         lead(start_ip_int) OVER (ORDER BY start_ip_int, end_ip_int) AS next_start
+  FROM ip_locations)
+SELECT start_ip, end_ip, next_start_ip, next_start - end_ip_int - 1 < 0 AS overlaps_next,
+       CASE WHEN next_start - end_ip_int - 1 > 0 THEN next_start - end_ip_int - 1 ELSE 0 END::BIGINT AS gap_addresses
+FROM n
+"""
+
+REFERENCE_SQL["late_event_report"] = LATE_EVENTS_SQL
+REFERENCE_SQL["ip_range_gaps"] = RANGE_GAPS_SQL
