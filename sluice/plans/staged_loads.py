@@ -229,3 +229,33 @@ def country_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
                                     "left")
     with_region = with_nation.join(region, with_nation["n_regionkey"] == region["r_regionkey"], "left")
     return with_region.select("iso_country_name", "alpha_code_2digit", "n_nationkey", "r_name")
+
+
+# Declared field counts of the delimited folders, with their formats.
+DECLARED_FIELDS = [("countries", COUNTRIES, 8), ("currencies", CURRENCIES, 5), ("fruit", FRUIT, 2),
+                   ("plant_heights", PLANT_HEIGHTS, 4), ("soil_types", SOIL_TYPES, 3),
+                   ("plant_soil", PLANT_SOIL, 2), ("product_line", PRODUCT_LINES, 3),
+                   ("coordination", COORDINATION, 2)]
+
+
+def stage_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per staged delimited file: records, and records whose field count differs from its format.
+
+    Quoted separators do not count as field separators.  Run before a strict
+    load to see which files would abort it.
+    """
+    from ..sources.staged import split_fields
+    stage = _stage(spark, sf_dir)
+    parts = []
+    for folder, fmt, n in DECLARED_FIELDS:
+        recs = records(files_in(stage, folder), fmt)
+        fields = split_fields(F.col("record"), fmt, n + 1)
+        wrong = fields[n - 1].isNull() | fields[n].isNotNull()
+        parts.append(recs.select("relative_path", F.lit(folder).alias("folder"),
+                                 wrong.alias("_wrong")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionAll(p)
+    return (stacked.groupBy("relative_path", "folder")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(F.when(F.col("_wrong"), True)).alias("bad_records")))

@@ -207,3 +207,29 @@ def test_strict_load_purge_lists_stage_without_loaded_files(spark, tmp_path):
     rows = sl.strict_fruit_load(spark, stage, table, purge=True, stage_table=stage_table).collect()
     assert [(r["fruit_name"], r["fruit_id"]) for r in rows] == [("Kiwi", 1)]
     assert [r["relative_path"] for r in stage_table.read().collect()] == ["s/other/o.txt"]
+
+
+def test_stage_format_audit(spark, stage):
+    folder, rows = stage
+    got = {(r["relative_path"]): (r["records"], r["bad_records"])
+           for r in sl.stage_format_audit(spark, folder).collect()}
+    specs = [("countries", "|", "\r", 1, 8, True, False, False), ("currencies", ",", "\n", 1, 5, False, False, False),
+             ("fruit", "%", "\n", 2, 2, False, True, False), ("plant_heights", ",", "\n", 1, 4, True, False, False),
+             ("soil_types", "\t", "\n", 1, 3, False, False, False), ("plant_soil", "|", "\n", 1, 2, False, False, False),
+             ("product_line", "|", ";", 0, 3, False, True, True), ("coordination", "=", "^", 0, 2, False, True, True)]
+    want = {}
+    for name, sep, rsep, skip, n, quoted, trim, strip in specs:
+        for path, content in rows:
+            if f"/{name}/" not in path:
+                continue
+            for _, rec in _records(content, rsep, skip):
+                if strip:
+                    rec = rec.replace("\r", "").replace("\n", "")
+                if trim:
+                    rec = rec.strip(" ")
+                if strip and rec == "":
+                    continue
+                k = len(_fields(rec, sep, 99, quoted)) - _fields(rec, sep, 99, quoted).count(None)
+                total, bad = want.get(path, (0, 0))
+                want[path] = (total + 1, bad + (k != n))
+    assert got == want
