@@ -154,9 +154,22 @@ def stage_directory_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return directory_listing(_stage(spark, sf_dir), STAGE_URL)
 
 
+def delimited_stage(stage: DataFrame) -> DataFrame:
+    """The stage rows of the delimited folders, kept in memory (spilling to disk) for reuse.
+
+    Jobs that apply every format read the stage once through this instead of once
+    per format; lost blocks are recomputed from the scan.
+    """
+    from pyspark import StorageLevel
+    folders = "|".join(["countries", "currencies", "fruit", "plant_heights", "soil_types",
+                        "plant_soil", "sizes", "product_line", "coordination"])
+    return (stage.where(F.col("relative_path").rlike(f"/({folders})/"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def records_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows each delimited load gives per file, for files that give at least one row."""
-    stage = _stage(spark, sf_dir)
+    stage = delimited_stage(_stage(spark, sf_dir))
     loads = [countries, currencies, fruit_options, plant_heights, soil_types, plant_soil,
              sweatsuit_sizes, product_lines, sweatband_coordination]
     stacked = None
@@ -245,7 +258,7 @@ def stage_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     load to see which files would abort it.
     """
     from ..sources.staged import split_fields
-    stage = _stage(spark, sf_dir)
+    stage = delimited_stage(_stage(spark, sf_dir))
     parts = []
     for folder, fmt, n in DECLARED_FIELDS:
         recs = records(files_in(stage, folder), fmt)
