@@ -25,7 +25,11 @@ def load_new_files(records: DataFrame, table: StoredTable) -> DataFrame:
         table.truncate(TYPED_LOG_SCHEMA)
     loaded = table.read().select("log_file_name").distinct()
     fresh = records.join(loaded, "log_file_name", "left_anti")
-    return table.spark.read.parquet(table.append(typed_log_rows(fresh)))
+    rows = typed_log_rows(fresh)
+    # A run with no new files commits nothing, so scheduled reruns add no segments.
+    if rows.isEmpty():
+        return rows
+    return table.spark.read.parquet(table.append(rows))
 
 
 def load_game_logs(spark: SparkSession, sf_dir: str) -> DataFrame:

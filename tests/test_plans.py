@@ -44,3 +44,21 @@ def test_session_window_is_split_by_range_partition(spark, sf0001):
 def test_tweet_normalization_is_one_stage(spark, sf0001):
     plan = _physical(tweets.tweet_hashtags(spark, sf0001))
     assert "Exchange" not in plan and "Generate" in plan
+
+
+def test_enrichment_ignores_session_zone(spark, sf0001):
+    from sluice.tables import read_table
+
+    def run():
+        records = read_table(spark, sf0001, "game_log_records")
+        df = game_logs.enriched_from_records(spark, records, read_table(spark, sf0001, "ip_locations"),
+                                             read_table(spark, sf0001, "time_of_day_lu"))
+        return sorted(tuple(str(x) for x in r) for r in df.collect())
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        denver = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == denver and len(utc) > 0
