@@ -104,3 +104,37 @@ def test_parquet_lineage_numbers_rows_within_files(spark, tmp_path):
     per_file = {r["file_name"]: sorted(x["file_row_number"] for x in df.where(F.col("file_name") == r["file_name"]).collect())
                 for r in rows_per_file(df).collect()}
     assert all(v == list(range(1, len(v) + 1)) for v in per_file.values())
+
+
+def test_enforced_unique_constraint_rejects_duplicates(spark, folder):
+    from sluice.operators.mutations import DuplicateKeys
+    raw = pd.read_parquet(f"{folder}/smoothie_orders.parquet")
+    ids = raw.order_uid.dropna()
+    if ids.duplicated().any():
+        with pytest.raises(DuplicateKeys):
+            orders.order_uid_duplicates(spark, folder, enforce=True)
+    else:
+        assert orders.order_uid_duplicates(spark, folder, enforce=True).count() == 0
+
+
+def test_conform_orders_quarantine_reasons(spark, folder):
+    import glob
+    ok = orders.conform_orders(spark, folder)
+    # The quarantine sits beside the conforming rows in the job's folder.
+    root = ok.inputFiles()[0].split("/checked/")[0].replace("file:", "")
+    bad = orders.quarantined_orders(spark, root).collect()
+    raw = pd.read_parquet(f"{folder}/smoothie_orders.parquet")
+
+    def reason(r):
+        if isinstance(r.name_on_order, str) and len(r.name_on_order) > 100:
+            return "name_on_order longer than 100 characters"
+        if isinstance(r.ingredients, str) and len(r.ingredients) > 200:
+            return "ingredients longer than 200 characters"
+        if pd.isna(r.order_uid):
+            return "order_uid is null"
+        return None
+
+    want = sorted(x for x in (reason(r) for r in raw.itertuples()) if x)
+    assert sorted(r["reason"] for r in bad) == want
+    assert ok.count() + len(bad) == len(raw)
+    assert glob.glob(f"{root}/checked/status=*")
