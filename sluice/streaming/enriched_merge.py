@@ -73,8 +73,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                 complete = complete & F.col(k).isNotNull()
             fresh = (firsts.where(complete).join(target, ["event_date", *MERGE_KEY], "left_anti")
                      .unionByName(firsts.where(~complete)))
-        (fresh.select(*ENRICHED_COLUMNS, "event_date").write.mode("overwrite")
-         .partitionBy("event_date").parquet(_segment(root, batch_id)))
+        # One file per event date and batch keeps later anti joins from opening many small files.
+        (fresh.select(*ENRICHED_COLUMNS, "event_date").repartition("event_date")
+         .write.mode("overwrite").partitionBy("event_date").parquet(_segment(root, batch_id)))
     finally:
         firsts.unpersist()
 
