@@ -224,4 +224,26 @@ def reference_sql() -> dict[str, str]:
         "gamer_event_time_lists": event_time_lists_sql(),
         "events_by_daypart": daypart_counts_sql(),
         "daily_active_gamers_by_country": daily_active_sql(),
+        "gamer_daily_sessions": daily_sessions_sql(),
     }
+
+
+def gamer_daily_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per gamer and UTC day of the login: logins, completed sessions and their total minutes.
+
+    Built on the login-logout pairing; a login without a following logout counts
+    as a login but not as a session.
+    """
+    pairs = login_logout_pairs(final_enriched(spark, sf_dir))
+    return (pairs.groupBy("gamer_name", F.to_date("login_utc").alias("login_date"))
+            .agg(F.count(F.lit(1)).alias("logins"),
+                 F.count("logout_utc").alias("sessions"),
+                 F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("session_minutes")))
+
+
+def daily_sessions_sql() -> str:
+    return "WITH p AS (" + login_logout_sql() + """)
+SELECT gamer_name, CAST(login_utc AS DATE) AS login_date, count(*)::BIGINT AS logins,
+       count(logout_utc)::BIGINT AS sessions, coalesce(sum(minutes), 0)::BIGINT AS session_minutes
+FROM p GROUP BY 1, 2
+"""
