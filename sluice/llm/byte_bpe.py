@@ -31,7 +31,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts only at white space, the same way as the split pattern does, so its runs can be cut further alone.
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Runs and pieces that a Python worker remembers; beyond it, the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class Remembered(dict):
@@ -85,8 +85,8 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.compatible = Remembered(self._compatible)
         self.shorter = Remembered(self._shorter)
-        self.pieces = Remembered(lambda piece: self.encode_piece(piece.encode()))
-        self.runs = Remembered(self._encode_run)
+        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), np.int32).tobytes())
+        self.runs = Remembered(lambda run: b"".join(map(self.pieces.__getitem__, self.split.findall(run))))
         self.split = regex.compile(SPLIT_PATTERN)
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
@@ -137,15 +137,9 @@ class ByteBpe:
                 left, token = token, longest.get(at)
         return ids
 
-    def _encode_run(self, run: str) -> bytes:
-        return np.array([i for piece in self.split.findall(run) for i in self.pieces[piece]], np.int32).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.runs.__getitem__, _RUNS.findall(text))), np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.token.__getitem__, ids.tolist()))
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: base64 of a token's bytes and its rank on every line."""
@@ -158,6 +152,12 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of every token, which is all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -179,7 +179,7 @@ def decode(ids: Column, ranks: str) -> Column:
     """The bytes that token ids stand for; null ids give no bytes."""
 
     def text(arrays: pd.Series) -> pd.Series:
-        bpe = load(ranks)
-        return arrays.map(bpe.decode)
+        token = token_bytes(ranks)
+        return arrays.map(lambda ids: b"".join(map(token.__getitem__, ids.tolist())))
 
     return F.pandas_udf(text, "binary")(F.coalesce(ids, F.array().cast("array<int>")))

@@ -21,7 +21,7 @@ ONE_WORD_IN = 20
 #: UTF-8 bytes of benchmark text that are broadcast at a time, about.
 BLOCK_BYTES = 8_000_000
 #: Words whose suffixes are sorted together, unless one text has more.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 _TABLE = 1 << 20
 
 #: Maps A-Z to a-z, keeps digits, a-z and all parts of characters beyond ASCII, and blanks the rest.

@@ -218,9 +218,8 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
 
     def label(texts: pd.Series) -> pd.DataFrame:
         model, rows = shared.value, []
-        texts = [words(t) if isinstance(t, str) else [] for t in texts]
         for k in range(0, len(texts), 500):
-            part = texts[k:k + 500]
+            part = [words(t) if isinstance(t, str) else [] for t in texts.iloc[k:k + 500]]
             for own, chance in zip(part, model.label(part)):
                 if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
                     share = chance.mean(axis=0)
