@@ -14,6 +14,7 @@ is visited a bounded number of times however long the piece is.
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -31,7 +32,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts only at white space, the same way as the split pattern does, so its runs can be cut further alone.
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Runs and pieces that a Python worker remembers; beyond it, the memory starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class Remembered(dict):
@@ -89,14 +90,19 @@ class ByteBpe:
         self.runs = Remembered(lambda run: b"".join(map(self.pieces.__getitem__, self.split.findall(run))))
         self.split = regex.compile(SPLIT_PATTERN)
 
-    def _compatible(self, pair: tuple[int, int]) -> bool:
+    def forget(self) -> None:
+        """Free what was remembered; Python workers outlive their task."""
+        for memory in (self.compatible, self.shorter, self.pieces, self.runs):
+            memory.clear()
+
+    def _compatible(self, pair: int) -> bool:
         """Whether no merge across the edge of two tokens comes before the merges that make them.
 
         Undoes the later merge of the two edge tokens until both are single bytes.  ``before``
         is the rank of the merge undone last: a merge across the edge takes place only if it
         ranks lower, or as low and further left.
         """
-        left, right = pair
+        left, right = pair >> 32, pair & 0xFFFFFFFF
         before = len(self.ranks) + 256
         while True:
             across = self.ranks.get(self.token[left] + self.token[right])
@@ -124,7 +130,7 @@ class ByteBpe:
         ids, starts, at, dead = [], [], 0, set()
         token, left = longest[0], None
         while at < n:
-            while token is not None and (at + size[token] in dead or left is not None and not compatible[left, token]):
+            while token is not None and (at + size[token] in dead or left is not None and not compatible[left << 32 | token]):
                 token = self.shorter[token]
             if token is None:  # no token fits here: shorten the one before
                 dead.add(at)
@@ -168,9 +174,11 @@ def encode(text: Column, ranks: str) -> Column:
     ``ranks`` is the path of a rank file that every executor can read.
     """
 
-    def ids(texts: pd.Series) -> pd.Series:
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = load(ranks)
-        return texts.map(bpe.encode)
+        for texts in batches:
+            yield texts.map(bpe.encode)
+        bpe.forget()
 
     return F.pandas_udf(ids, "array<int>")(F.coalesce(text.cast("string"), F.lit("")))
 

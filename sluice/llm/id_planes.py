@@ -72,7 +72,8 @@ def write(docs: DataFrame, id_col: str, text_col: str, path: str, vocabulary: st
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u4").tobytes()
+        memory = encoder(vocabulary)
+        encode, end = memory.encode, np.array([end_id], "<u4").tobytes()
         shard, first = TaskContext.get().partitionId(), 0
         held, names, sizes, n = [], [], [], 0
 
@@ -95,6 +96,7 @@ def write(docs: DataFrame, id_col: str, text_col: str, path: str, vocabulary: st
                     held, names, sizes, first, n = [], [], [], first + n, 0
         if held:
             yield close()
+        memory.runs.clear()  # Python workers outlive their task
 
     rows = docs.select(docs[id_col].cast("long").alias("id"),
                        F.coalesce(docs[text_col].cast("string"), F.lit("")).cast("binary").alias("text"))

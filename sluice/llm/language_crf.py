@@ -11,6 +11,7 @@ with stretches of other languages, so that the transitions learn how rarely lang
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -216,16 +217,19 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(texts: pd.Series) -> pd.DataFrame:
-        model, rows = shared.value, []
-        for k in range(0, len(texts), 500):
-            part = [words(t) if isinstance(t, str) else [] for t in texts.iloc[k:k + 500]]
-            for own, chance in zip(part, model.label(part)):
-                if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
-                    share = chance.mean(axis=0)
-                    rows.append((model.languages[int(share.argmax())], min(1.0, float(share.max()))))
-                else:
-                    rows.append((UNDETERMINED, 0.0))
-        return pd.DataFrame(rows, columns=["lang_pred", "score"])
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        for texts in batches:
+            rows = []
+            for k in range(0, len(texts), 500):
+                part = [words(t) if isinstance(t, str) else [] for t in texts.iloc[k:k + 500]]
+                for own, chance in zip(part, model.label(part)):
+                    if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
+                        share = chance.mean(axis=0)
+                        rows.append((model.languages[int(share.argmax())], min(1.0, float(share.max()))))
+                    else:
+                        rows.append((UNDETERMINED, 0.0))
+            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+        model.scores.clear()  # Python workers outlive their task
 
     return F.pandas_udf(label, "lang_pred string, score double")(docs[text_col].cast("string"))

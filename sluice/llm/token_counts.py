@@ -5,6 +5,7 @@ encode alone as one token is proven once per vocabulary with its own library; a
 them counts as one, and only the rest is cut into pre-tokens and merged.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -32,7 +33,7 @@ class TokenCounter:
     def __init__(self, path: str):
         self.bpe = load(path)
         self.whole = prove_whole_tokens(path)
-        self.runs = Remembered(self._run)
+        self.runs = Remembered(self._run, 400_000)
 
     def _run(self, run: bytes) -> int:
         if run in self.whole:
@@ -59,7 +60,10 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
     Special strings inside a text count as the library counts them: one token each.
     """
 
-    def counts(texts: pd.Series) -> pd.Series:
-        return texts.map(counter(vocabulary).count)
+    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = counter(vocabulary)
+        for texts in batches:
+            yield texts.map(tokens.count)
+        tokens.runs.clear()  # Python workers outlive their task
 
     return F.pandas_udf(counts, "long")(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))

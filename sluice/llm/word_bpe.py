@@ -103,7 +103,7 @@ class Encoder:
 
     def __init__(self, path: str):
         self.bpe = load(path)
-        self.runs = Remembered(self._run)
+        self.runs = Remembered(self._run, 400_000)
 
     def _run(self, run: bytes) -> bytes:
         text = run.decode()
