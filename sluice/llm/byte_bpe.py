@@ -32,7 +32,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts only at white space, the same way as the split pattern does, so its runs can be cut further alone.
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Runs and pieces that a Python worker remembers; beyond it, the memory starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 100_000
 
 
 class Remembered(dict):
@@ -183,11 +183,31 @@ def encode(text: Column, ranks: str) -> Column:
     return F.pandas_udf(ids, "array<int>")(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def round_trip(text: Column, ranks: str) -> Column:
+    """Ids of every text and the bytes they decode to: struct<ids array<int>, decoded binary>.
+
+    One pass does both, so that no second set of Python workers holds a vocabulary.
+    """
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = load(ranks)
+        for texts in batches:
+            ids = texts.map(bpe.encode)
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, bpe.token))})
+        bpe.forget()
+
+    return F.pandas_udf(both, "ids array<int>, decoded binary")(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def decode_ids(ids: np.ndarray, token: dict[int, bytes]) -> bytes:
+    return b"".join(map(token.__getitem__, ids.tolist()))
+
+
 def decode(ids: Column, ranks: str) -> Column:
     """The bytes that token ids stand for; null ids give no bytes."""
 
     def text(arrays: pd.Series) -> pd.Series:
         token = token_bytes(ranks)
-        return arrays.map(lambda ids: b"".join(map(token.__getitem__, ids.tolist())))
+        return arrays.map(lambda ids: decode_ids(ids, token))
 
     return F.pandas_udf(text, "binary")(F.coalesce(ids, F.array().cast("array<int>")))

@@ -52,12 +52,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text they decode to."""
-    ranks = byte_bpe.default_ranks()
     docs = read_table(spark, sf_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode(docs["text"], ranks).alias("ids"))
+    encoded = docs.select("doc_id", byte_bpe.round_trip(docs["text"], byte_bpe.default_ranks()).alias("both")).select("doc_id", "both.*")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
