@@ -70,8 +70,10 @@ class StoredTable:
         return [f"{self.root}/{name}" for _, _, name in segs[bases[-1]:]]
 
     def has_tag(self, tag: str) -> bool:
-        """Whether a committed segment of the current state carries ``tag``."""
-        return any(p.endswith(f"-delta-{tag}") for p in self.current_paths())
+        """Whether a segment committed since the table was last emptied carries ``tag``."""
+        names = [name for _, _, name in self._committed()]
+        emptied = max((i for i, name in enumerate(names) if name.endswith("-base-empty")), default=0)
+        return any(name.endswith(f"-delta-{tag}") for name in names[emptied:])
 
     def current_path(self) -> str | None:
         paths = self.current_paths()
@@ -90,8 +92,9 @@ class StoredTable:
 
     def _commit(self, df: DataFrame, kind: str, partition_by: list[str] | None,
                 tag: str | None = None) -> str:
-        segs = self.segments()
-        nxt = f"{self.root}/v{(segs[-1][0] + 1 if segs else 1):06d}-{kind}" + (f"-{tag}" if tag else "")
+        # Folders of failed writes keep their numbers, so that a retry never meets them.
+        taken = [int(name[1:7]) for name in list_dir(self.spark, self.root) if name[1:7].isdigit()]
+        nxt = f"{self.root}/v{max(taken, default=0) + 1:06d}-{kind}" + (f"-{tag}" if tag else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -114,7 +117,7 @@ class StoredTable:
 
     def truncate(self, schema: StructType) -> str:
         """Commit an empty state that keeps ``schema``."""
-        return self.write(self.spark.createDataFrame([], schema))
+        return self._commit(self.spark.createDataFrame([], schema), "base", None, "empty")
 
     def snapshot_to(self, dest_root: str) -> "StoredTable":
         """Copy the current rows into an independent table at ``dest_root``."""

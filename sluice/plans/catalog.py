@@ -37,24 +37,10 @@ def product_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return products(spark, sf_dir)
 
 
-MAX_SIZES = 100_000
-
-
-def sweatsuit_size_grid(spark: SparkSession, sf_dir: str, max_sizes: int = MAX_SIZES) -> DataFrame:
-    """Every product in every available size.
-
-    The sizes are a short lookup folded into one array row and broadcast; each
-    product row then explodes it, so no pairwise join of data-sized inputs occurs.
-    The number of sizes is counted first and a list longer than ``max_sizes`` is
-    refused rather than broadcast.
-    """
-    n = sizes(spark, sf_dir).count()
-    if n > max_sizes:
-        raise ValueError(f"{n} distinct sizes exceed the {max_sizes} that the grid broadcasts")
-    arr = sizes(spark, sf_dir).agg(F.array_sort(F.collect_list("sizes_available")).alias("_sizes"))
-    grid = products(spark, sf_dir).join(F.broadcast(arr), how="inner")
-    return grid.select("product_name", "color_or_style", "price",
-                       F.explode("_sizes").alias("sizes_available"))
+def sweatsuit_size_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every product in every available size: a product of both lists, as long as they make it."""
+    return products(spark, sf_dir).crossJoin(sizes(spark, sf_dir)).select(
+        "product_name", "color_or_style", "price", "sizes_available")
 
 
 def catalog_for_website(spark: SparkSession, sf_dir: str) -> DataFrame:

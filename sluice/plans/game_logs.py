@@ -288,15 +288,16 @@ def late_event_report(spark: SparkSession, sf_dir: str, late_minutes: int = 60)
     from ..functions.timefn import minute_ordinal
     t = typed_fields(read_spread(spark, sf_dir, "game_log_records"),
                      keep=["log_file_name", "landed_ts"])
-    # Both sides as minutes since 1970-01-01 00:00 UTC, independent of the session zone:
-    # the landing instant from its epoch microseconds, the event from its UTC wall clock.
-    delay = F.col("_landed_min") - F.col("_event_min")
-    t = (t.withColumn("_landed_min", F.floor(F.unix_micros("landed_ts") / 60_000_000))
-         .withColumn("_event_min", minute_ordinal(F.col("datetime_iso8601"))))
+    # Both sides as microseconds since 1970-01-01 00:00 UTC, independent of the session zone:
+    # the landing instant from its epoch, the event from its UTC wall clock.
+    event = F.col("datetime_iso8601")
+    delay = F.col("_delay")
+    t = t.withColumn("_delay", F.unix_micros("landed_ts") - minute_ordinal(event) * 60_000_000
+                     - (F.date_part(F.lit("SECOND"), event) * 1_000_000).cast("bigint"))
     return (t.groupBy("log_file_name")
             .agg(F.min("landed_ts").alias("landed_ts"), F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(delay > late_minutes, True)).alias("late_records"),
-                 F.max(delay).cast("bigint").alias("max_delay_minutes")))
+                 F.count(F.when(delay > late_minutes * 60_000_000, True)).alias("late_records"),
+                 F.floor(F.max(delay) / 60_000_000).cast("bigint").alias("max_delay_minutes")))
 
 
 def ip_range_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -318,9 +319,9 @@ def ip_range_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LATE_EVENTS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
 , d AS (SELECT log_file_name, landed_ts,
-               date_diff('minute', datetime_iso8601, timezone('UTC', landed_ts)) AS delay FROM addr)
+               epoch_us(landed_ts) - epoch_us(datetime_iso8601) AS delay FROM addr)
 SELECT log_file_name, min(landed_ts) AS landed_ts, count(*)::BIGINT AS records,
-       count(CASE WHEN delay > 60 THEN 1 END)::BIGINT AS late_records, max(delay)::BIGINT AS max_delay_minutes
+       count(CASE WHEN delay > 3600000000 THEN 1 END)::BIGINT AS late_records, floor(max(delay) / 60000000)::BIGINT AS max_delay_minutes
 FROM d GROUP BY log_file_name
 """
 

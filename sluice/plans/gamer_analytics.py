@@ -30,11 +30,12 @@ def first_arrivals(enriched: DataFrame, keys: list[str] = MERGE_KEY,
     for k in keys:
         complete = complete & F.col(k).isNotNull()
     others = [c for c in enriched.columns if c not in keys]
-    best = (enriched.where(complete).groupBy(*keys)
+    # A number of its own keeps each row without a complete key in a group of its own.
+    best = (enriched.withColumn("_lone", F.when(~complete, F.monotonically_increasing_id()))
+            .groupBy(*keys, "_lone")
             .agg(F.min_by(F.struct(*[F.col(c) for c in others]),
                           F.struct(*[F.col(c) for c in arrival])).alias("_row")))
-    kept = best.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others])
-    return kept.unionByName(enriched.where(~complete))
+    return best.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others])
 
 
 def final_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:

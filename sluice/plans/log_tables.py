@@ -59,11 +59,12 @@ SPLIT = (2025, 3, 20)
 
 def _split_enriched(spark, sf_dir):
     records = read_spread(spark, sf_dir, "game_log_records")
-    enriched = enriched_from_records(spark, records, read_table(spark, sf_dir, "ip_locations"),
-                                     read_table(spark, sf_dir, "time_of_day_lu"), keep=["landed_ts"])
+    ip, tod = read_table(spark, sf_dir, "ip_locations"), read_table(spark, sf_dir, "time_of_day_lu")
     before = F.col("landed_ts") < utc_instant(*SPLIT)
-    return (enriched.where(before).select(*ENRICHED_COLUMNS),
-            enriched.where(~before).select(*ENRICHED_COLUMNS), records)
+    # The dates are filtered ahead of parsing, so that each side scans its own files only.
+    sides = [enriched_from_records(spark, records.where(side), ip, tod, keep=["landed_ts"]).select(*ENRICHED_COLUMNS)
+             for side in (before, ~before)]
+    return (*sides, records)
 
 
 def merge_new_into(table: StoredTable, source: DataFrame, keys: list[str], batch: str) -> bool:

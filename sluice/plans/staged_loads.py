@@ -248,7 +248,7 @@ def country_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
 DECLARED_FIELDS = [("countries", COUNTRIES, 8), ("currencies", CURRENCIES, 5), ("fruit", FRUIT, 2),
                    ("plant_heights", PLANT_HEIGHTS, 4), ("soil_types", SOIL_TYPES, 3),
                    ("plant_soil", PLANT_SOIL, 2), ("product_line", PRODUCT_LINES, 3),
-                   ("coordination", COORDINATION, 2)]
+                   ("coordination", COORDINATION, 2), ("sizes", SIZES, 1)]
 
 
 def stage_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

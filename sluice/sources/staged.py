@@ -66,9 +66,8 @@ def records(files: DataFrame, fmt: DelimitedFormat) -> DataFrame:
 
 def _unquote(field: Column, quote: str) -> Column:
     q = re.escape(quote)
-    inner = F.regexp_extract(field, f"^{q}(.*){q}$", 1)
-    return F.when(field.rlike(f"^{q}.*{q}$") & (F.length(field) >= 2),
-                  F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
+    inner = F.regexp_extract(field, f"(?s)^{q}(.*){q}\\z", 1)
+    return F.when(field.rlike(f"(?s)^{q}.*{q}\\z"), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
 
 
 def split_fields(record: Column, fmt: DelimitedFormat, n_fields: int) -> list[Column]:
@@ -79,12 +78,13 @@ def split_fields(record: Column, fmt: DelimitedFormat, n_fields: int) -> list[Co
     sep = re.escape(fmt.field_sep)
     if fmt.quote:
         q = re.escape(fmt.quote)
-        # Split only on separators outside quotes: a separator followed by an even
-        # number of quote characters up to the end of the record.
-        pattern = f"{sep}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
+        # One pass over the record: each match is a separator and its field.  Only a quote that
+        # opens a field and closes it before the next separator protects separators.
+        quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={sep}|\\z)"
+        found = F.regexp_extract_all(F.concat(F.lit(fmt.field_sep), record), F.lit(f"{sep}(?:{quoted}|[^{sep}]*+)"), F.lit(0))
+        arr = F.transform(found, lambda f: F.substring(f, len(fmt.field_sep) + 1, 2_147_483_647))
     else:
-        pattern = sep
-    arr = F.split(record, pattern, -1)
+        arr = F.split(record, sep, -1)
     out = []
     for i in range(n_fields):
         f = F.get(arr, i)

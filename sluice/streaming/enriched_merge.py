@@ -6,10 +6,10 @@ records that offset, and a run with no new files starts no batch.
 
 Each micro-batch is enriched, reduced to one row per complete event key (the
 earliest arrival by landed time, file and row; rows with a NULL key part are all
-kept), anti-joined against the rows committed by earlier batches, and written as
-the batch's own segment of the enriched table.  A replayed batch rewrites its
+kept), compared with the rows committed by earlier batches, and written as the
+batch's own segment of the enriched table unless an earlier arrival is there already.  A replayed batch rewrites its
 own segment and compares only with earlier ones, so replays never duplicate or
-lose rows.  Segments are partitioned by the UTC event date and the anti join reads
+lose rows.  Segments are partitioned by the UTC event date and the comparison reads
 only the dates present in the batch, so each batch scans a bounded slice of
 the target instead of all of it.
 """
@@ -41,18 +41,26 @@ def committed_segments(spark: SparkSession, root: str, before: int | None = None
     return out
 
 
-def read_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched table maintained by the merge, in its declared columns."""
-    segs = committed_segments(spark, root)
-    if not segs:
-        return spark.createDataFrame([], _enriched_schema(spark))
-    return spark.read.option("basePath", root).parquet(*segs).select(*ENRICHED_COLUMNS)
+SEGMENT_SCHEMA = ("ip_address string, gamer_name string, game_event_name string, "
+                  "game_event_utc timestamp_ntz, city string, region string, country string, "
+                  "gamer_ltz_name string, game_event_ltz timestamp_ntz, dow_name string, tod_name string, "
+                  "landed_ts timestamp, log_file_name string, log_file_row_id bigint, event_date date")
+
+
+def _read_segments(spark: SparkSession, root: str, segments: list[str]) -> DataFrame:
+    # The schema is given because a batch that located no event leaves a segment without files.
+    return spark.read.schema(SEGMENT_SCHEMA).option("basePath", root).parquet(*segments)
 
 
-def _enriched_schema(spark):
-    return ("ip_address string, gamer_name string, game_event_name string, "
-            "game_event_utc timestamp_ntz, city string, region string, country string, "
-            "gamer_ltz_name string, game_event_ltz timestamp_ntz, dow_name string, tod_name string")
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched table maintained by the merge, in its declared columns.
+
+    An event that a later batch delivers with an earlier arrival stands in both segments; the
+    earliest arrival counts, so the table doesn't depend on how files were dealt to batches.
+    """
+    segs = committed_segments(spark, root)
+    rows = _read_segments(spark, root, segs) if segs else spark.createDataFrame([], SEGMENT_SCHEMA)
+    return first_arrivals(rows).select(*ENRICHED_COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
@@ -65,16 +73,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         fresh = firsts
         if earlier:
             dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-            target = (spark.read.option("basePath", root).parquet(*earlier)
-                      .where(F.col("event_date").isin(dates))
-                      .select("event_date", *MERGE_KEY).distinct())
-            complete = F.lit(True)
-            for k in MERGE_KEY:
-                complete = complete & F.col(k).isNotNull()
-            fresh = (firsts.where(complete).join(target, ["event_date", *MERGE_KEY], "left_anti")
-                     .unionByName(firsts.where(~complete)))
-        # One file per event date and batch keeps later anti joins from opening many small files.
-        (fresh.select(*ENRICHED_COLUMNS, "event_date").repartition("event_date")
+            seen = (_read_segments(spark, root, earlier).where(F.col("event_date").isin(dates))
+                    .groupBy("event_date", *MERGE_KEY).agg(F.min(F.struct(*ARRIVAL)).alias("_seen")))
+            # A key with a NULL part matches nothing and is always new.
+            fresh = (firsts.join(seen, ["event_date", *MERGE_KEY], "left")
+                     .where(F.col("_seen").isNull() | (F.struct(*ARRIVAL) < F.col("_seen"))))
+        # Rebalancing gives each date few files, and splits a date that is too large for one task.
+        (fresh.select(*ENRICHED_COLUMNS, *ARRIVAL, "event_date").hint("rebalance", "event_date")
          .write.mode("overwrite").partitionBy("event_date").parquet(_segment(root, batch_id)))
     finally:
         firsts.unpersist()

@@ -216,7 +216,8 @@ def test_stage_format_audit(spark, stage):
     specs = [("countries", "|", "\r", 1, 8, True, False, False), ("currencies", ",", "\n", 1, 5, False, False, False),
              ("fruit", "%", "\n", 2, 2, False, True, False), ("plant_heights", ",", "\n", 1, 4, True, False, False),
              ("soil_types", "\t", "\n", 1, 3, False, False, False), ("plant_soil", "|", "\n", 1, 2, False, False, False),
-             ("product_line", "|", ";", 0, 3, False, True, True), ("coordination", "=", "^", 0, 2, False, True, True)]
+             ("product_line", "|", ";", 0, 3, False, True, True), ("coordination", "=", "^", 0, 2, False, True, True),
+             ("sizes", "\0", ";", 0, 1, False, True, True)]
     want = {}
     for name, sep, rsep, skip, n, quoted, trim, strip in specs:
         for path, content in rows:
