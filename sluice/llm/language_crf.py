@@ -26,6 +26,8 @@ SAMPLE_TEXTS = 120
 CHAIN = 64
 FEATURES = 1 << 16
 LEXICON_WORDS = 400
+#: Texts whose words are held and labelled together.
+TEXTS_AT_ONCE = 200
 UNDETERMINED = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -221,8 +223,8 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
         model = shared.value
         for texts in batches:
             rows = []
-            for k in range(0, len(texts), 500):
-                part = [words(t) if isinstance(t, str) else [] for t in texts.iloc[k:k + 500]]
+            for k in range(0, len(texts), TEXTS_AT_ONCE):
+                part = [words(t) if isinstance(t, str) else [] for t in texts.iloc[k:k + TEXTS_AT_ONCE]]
                 for own, chance in zip(part, model.label(part)):
                     if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
                         share = chance.mean(axis=0)
