@@ -15,15 +15,12 @@ from sluice.llm.queries import NEAR_DUPLICATE
 from sluice.session import job_dir
 from sluice.tables import read_table
 
-#: A document stays when at least this share of its words is in one language.
-LEAST_SHARE = 0.5
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written mainly in one language; those without a letter or in a jumble go."""
+    """Keep documents that have a language; those without a letter go.  A low score alone rejects nothing."""
     model = language_crf.fit_sample(docs, "doc_id", "text", "lang")
     found = language_crf.identify(docs, "text", model)
-    return docs.withColumn("_found", found).where(F.col("_found.score") >= LEAST_SHARE).drop("_found")
+    return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language_crf.UNDETERMINED).drop("_found")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
