@@ -9,7 +9,8 @@ equal coordinates concentrates around the similarity as in MinHash.
 Texts with equal sets form one class.  Classes that agree in a whole band of coordinates meet
 in a bucket.  Links are confirmed on the full sets of shingles, and no bucket emits all its pairs:
 
-1. each member is compared with the bucket's first member, and links are joined to components;
+1. each text is compared with the first member of one of its buckets, and links are joined to
+   components; texts that stay apart are compared with the first members of their other buckets;
 2. members of a bucket that are still apart are compared by their sketches, in blocks of
    bounded size, and the pairs that may reach the threshold are confirmed as well.
 """
@@ -176,16 +177,32 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, per_cent: int =
     sets = stored(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"])
                   .select("id", whole_set("text").alias("s")).select("id", "s.*"), "sets")
 
-    to_head = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(to_head, sets, per_cent), "links")
-    components = stored(connected_components(links), "components")
-
-    placed = members.where("members > 2").join(components, members["id"] == components["node"], "left") \
-        .withColumn("component", F.coalesce("component", "id")).drop("node")
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    def placed(components: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Members with their component, and the buckets whose members are not all in one."""
+        rows = members.join(components, members["id"] == components["node"], "left") \
+            .withColumn("component", F.coalesce("component", "id")).drop("node")
+        mixed = rows.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                           F.min_by("component", "id").alias("head_component")).where("x <> y")
+        return rows, mixed.select("bucket", "head_component")
+
+    def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return components
+        return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    # One comparison joins most copies to their group; only members still apart need their other heads.
+    to_first = members.where("id <> head").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).select("a", "b")
+    components = stored(connected_components(stored(_confirmed(to_first, sets, per_cent), "first_links")), "first_components")
+    rows, mixed = placed(components)
+    to_head = stored(rows.join(mixed, "bucket").where("component <> head_component")
+                     .select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+                     .join(to_first, ["a", "b"], "left_anti"), "other_heads")
+    components = stored(joined(components, stored(_confirmed(to_head, sets, per_cent), "links")), "components")
+
+    rows, apart = placed(components)
     blocks = F.ceil(F.col("members") / BUCKET_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    groups = (placed.join(apart.select("bucket"), "bucket")
+    groups = (rows.where("members > 2").join(apart.select("bucket"), "bucket")
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
               # In a group of two blocks, 1 and 2 tell them apart; a block alone has 0.
@@ -194,9 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, per_cent: int =
     rest = (groups.repartition("group").sortWithinPartitions("group")
             .mapInPandas(_close_pairs(per_cent), "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stored(_confirmed(rest.join(to_head, ["a", "b"], "left_anti"), sets, per_cent), "more_links")
-    if not more.isEmpty():
-        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    more = stored(_confirmed(rest.join(to_first.union(to_head), ["a", "b"], "left_anti"), sets, per_cent), "more_links")
+    components = joined(components, more)
 
     named = classes.select("fingerprint", F.col("id").alias("class")).join(
         components, F.col("class") == F.col("node"), "left").select(
