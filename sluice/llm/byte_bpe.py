@@ -14,6 +14,7 @@ is visited a bounded number of times however long the piece is.
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,8 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Runs and pieces that a Python worker remembers; beyond it, the memory starts anew.
 REMEMBERED = 100_000
+#: Rare words fill these memories faster: pieces, and pairs of neighbours.
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 200_000, 400_000
 
 
 class Remembered(dict):
@@ -81,12 +84,14 @@ class ByteBpe:
                                   lambda x, y: None if x + y == b else ranks.get(x + y))
             if len(parts) == 2:
                 self.halves[i] = ranks[parts[0]], ranks[parts[1]]
-            if len(parts) < 3:  # a token that merging never makes may not take part
+            # Single bytes match anywhere and are looked up; a token that merging never makes may not take part.
+            if len(parts) == 2:
                 self.automaton.add_word(b.decode("latin-1"), (len(b), i))
         self.automaton.make_automaton()
-        self.compatible = Remembered(self._compatible)
+        self.single = [ranks.get(bytes([b])) for b in range(256)]
+        self.compatible = Remembered(self._compatible, REMEMBERED_PAIRS)
         self.shorter = Remembered(self._shorter)
-        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), np.int32).tobytes())
+        self.pieces = Remembered(lambda piece: array("i", self.encode_piece(piece.encode())).tobytes(), REMEMBERED_PIECES)
         self.runs = Remembered(lambda run: b"".join(map(self.pieces.__getitem__, self.split.findall(run))))
         self.split = regex.compile(SPLIT_PATTERN)
 
@@ -119,16 +124,17 @@ class ByteBpe:
     def _shorter(self, token: int) -> int | None:
         """The longest other token that this one starts with."""
         b = self.token[token].decode("latin-1")
-        return next((self.automaton.get(b[:n])[1] for n in range(len(b) - 1, 0, -1) if b[:n] in self.automaton), None)
+        return next((self.automaton.get(b[:n])[1] for n in range(len(b) - 1, 1, -1) if b[:n] in self.automaton),
+                    self.single[ord(b[0])] if len(b) > 1 else None)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        size, compatible, n = self.size, self.compatible, len(piece)
+        size, compatible, single, n = self.size, self.compatible, self.single, len(piece)
         # Ends come in ascending order, so the last match kept for a start is the longest.
         longest = {end + 1 - length: token for end, (length, token) in self.automaton.iter(piece.decode("latin-1"))}
         ids, starts, at, dead = [], [], 0, set()
-        token, left = longest[0], None
+        token, left = longest.get(0, single[piece[0]]), None
         while at < n:
             while token is not None and (at + size[token] in dead or left is not None and not compatible[left << 32 | token]):
                 token = self.shorter[token]
@@ -140,7 +146,7 @@ class ByteBpe:
                 ids.append(token)
                 starts.append(at)
                 at += size[token]
-                left, token = token, longest.get(at)
+                left, token = token, longest.get(at) if at in longest or at == n else single[piece[at]]
         return ids
 
     def encode(self, text: str) -> np.ndarray:
