@@ -9,9 +9,15 @@ equal coordinates concentrates around the similarity as in MinHash.
 Texts with equal sets form one class.  Classes that agree in a whole band of coordinates meet
 in a bucket.  Links are confirmed on the full sets of shingles, and no bucket emits all its pairs:
 
-1. each member is compared with the bucket's first member, and links are joined to components;
-2. members of a bucket that are still apart are compared by their sketches, in blocks of
-   bounded size, and the pairs that may reach the threshold are confirmed as well.
+1. each text is compared with the first member of one of its first buckets; most copies join
+   their group by that, and links are joined to components;
+2. texts whose component differs from that of a bucket's first member are compared with it;
+3. members of a bucket that are still apart are compared by longer sketches, in blocks of
+   bounded size, and the pairs that may reach the threshold are confirmed as well.  The longer
+   sketch keeps families of texts just below the threshold from coming back as pairs.
+
+Components are looked up before texts are dealt to their buckets, so buckets that lie within one
+component drop out as counts and never come back as rows.
 """
 
 from collections.abc import Iterator
@@ -28,8 +34,12 @@ from sluice.session import job_dir
 SHINGLE_WORDS = 5
 #: 32 bands of 6 coordinates miss a pair of similarity 0.85 once in 4 million.
 BANDS, ROWS = 32, 6
+#: Coordinates by which members that are still apart are compared; the first ones sort out most pairs.
+LONG_SKETCH, SHORT_SKETCH = 1024, 128
 #: Standard deviations by which a sketch may underrate a pair that is compared in full all the same.
 DEVIATIONS = 5.5
+#: Bands of the first comparison: of texts with a similarity of 0.95, all but one in 200 meet in them.
+FIRST_BANDS = 4
 #: Members of a bucket that are compared in one piece.
 BUCKET_BLOCK = 512
 
@@ -99,24 +109,19 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n", "fingerprint", "bands"])
 
 
-def _whole_set(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(text) for text in texts]
-    # The lowest byte of a coordinate is enough to estimate by: one in 256 agrees by chance.
-    return pd.DataFrame({"items": [x.view(np.int64) for x in sets],
-                         "sketch": [sketch(x).astype(np.uint8).tobytes() if len(x) else b"" for x in sets]})
+def _whole_set(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: shingles(text).view(np.int64))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets are as similar as ``per_cent``."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("items").alias(f"{c}_items"))
-    common = F.size(F.array_intersect("a_items", "b_items"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * common >= per_cent * (F.size("a_items") + F.size("b_items") - common)).select("a", "b"))
+def _long_sketch(texts: pd.Series) -> pd.Series:
+    """The lowest byte of every coordinate is enough to estimate by: one in 256 agrees by chance."""
+    sets = texts.map(shingles)
+    return sets.map(lambda x: sketch(x, LONG_SKETCH).astype(np.uint8).tobytes() if len(x) else bytes(LONG_SKETCH))
 
 
 def _close_pairs(per_cent: int):
     at = per_cent / 100
-    floor = at - DEVIATIONS * (at * (1 - at) / (BANDS * ROWS)) ** 0.5
+    floor = lambda size: at - DEVIATIONS * (at * (1 - at) / size) ** 0.5
 
     def compare(rows: list[np.ndarray]) -> pd.DataFrame:
         ids, component, side, n, sketches = rows
@@ -126,9 +131,12 @@ def _close_pairs(per_cent: int):
             keep &= side[a] != side[b]
         a, b = a[keep], b[keep]
         whole = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
-        near = np.concatenate([(whole[a[k:k + 50_000]] == whole[b[k:k + 50_000]]).mean(axis=1) >= floor
-                               for k in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
-        return pd.DataFrame({"a": ids[a[near]], "b": ids[b[near]]})
+        for size in (SHORT_SKETCH, LONG_SKETCH):
+            part = np.ascontiguousarray(whole[:, :size])
+            near = np.concatenate([(part[a[k:k + 20_000]] == part[b[k:k + 20_000]]).mean(axis=1) >= floor(size)
+                                   for k in range(0, len(a), 20_000)] or [np.zeros(0, bool)])
+            a, b = a[near], b[near]
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by group; the last group of a batch may go on in the next."""
@@ -164,39 +172,62 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, per_cent: int =
         return spark.read.parquet(f"{root}/{name}")
 
     signature = F.pandas_udf(_signature, "n int, fingerprint binary, bands array<long>")
-    whole_set = F.pandas_udf(_whole_set, "items array<long>, sketch binary")
+    whole_set, long_sketch = F.pandas_udf(_whole_set, "array<long>"), F.pandas_udf(_long_sketch, "binary")
     texts = docs.select(docs[id_col].cast("long").alias("id"), _bytes(docs[text_col]).alias("text"))
     signed = stored(texts.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy("fingerprint")
                      .agg(F.min(F.struct("id", "n", "bands")).alias("c")).select("fingerprint", "c.*"), "classes")
 
-    entries = classes.select("id", "n", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members"))
-    members = stored(entries.join(buckets.where("members > 1"), "bucket"), "members")
-    sets = stored(texts.join(members.select("id").distinct(), "id").dropDuplicates(["id"])
-                  .select("id", whole_set("text").alias("s")).select("id", "s.*"), "sets")
-
-    to_head = members.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(_confirmed(to_head, sets, per_cent), "links")
-    components = stored(connected_components(links), "components")
-
-    placed = members.where("members > 2").join(components, members["id"] == components["node"], "left") \
-        .withColumn("component", F.coalesce("component", "id")).drop("node")
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return texts.join(ids.distinct(), "id").groupBy("id").agg(F.max("text").alias("text"))
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """Pairs (a, b) whose full sets of shingles are similar enough."""
+        pairs = stored(pairs, f"{name}_pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+        sets = stored(texts_of(ids).select("id", whole_set("text").alias("items")), f"{name}_sets")
+        side = lambda c: sets.select(F.col("id").alias(c), F.col("items").alias(f"{c}_items"))
+        common = F.size(F.array_intersect("a_items", "b_items"))
+        return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                      .where(100 * common >= per_cent * (F.size("a_items") + F.size("b_items") - common)).select("a", "b"), name)
+
+    def joined(components: DataFrame, links: DataFrame) -> DataFrame:
+        if links.isEmpty():
+            return components
+        return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+    def placed(components: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every text in each of its buckets, and the buckets whose members are not all in one component."""
+        rows = (classes.join(components, classes["id"] == components["node"], "left")
+                .select("id", "n", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("bucket")))
+        mixed = (rows.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("head"), F.count(F.lit(1)).alias("members"),
+                                            F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y"))
+        return rows, mixed.select("bucket", "members", F.col("head.id").alias("head"), F.col("head.component").alias("head_component"))
+
+    early = classes.select("id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
+    heads = early.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head <> last")
+    to_first = early.join(heads, "bucket").where("id <> head").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a"))
+    components = stored(connected_components(confirmed(to_first.select("a", "b"), "first")), "first_components")
+
+    rows, mixed = placed(components)
+    to_head = rows.join(mixed, "bucket").where("component <> head_component").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    components = stored(joined(components, confirmed(to_head.distinct(), "heads")), "components")
+
+    rows, mixed = placed(components)
     blocks = F.ceil(F.col("members") / BUCKET_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    groups = (placed.join(apart.select("bucket"), "bucket")
+    apart = stored(rows.join(mixed.where("members > 2"), "bucket"), "apart")
+    sketches = texts_of(apart.select("id")).select("id", long_sketch("text").alias("sketch"))
+    groups = (apart.join(stored(sketches, "sketches"), "id")
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .withColumn("group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
               # In a group of two blocks, 1 and 2 tell them apart; a block alone has 0.
               .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
-              .join(sets.select("id", "sketch"), "id").select("group", "id", "component", "side", "n", "sketch"))
+              .select("group", "id", "component", "side", "n", "sketch"))
     rest = (groups.repartition("group").sortWithinPartitions("group")
             .mapInPandas(_close_pairs(per_cent), "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stored(_confirmed(rest.join(to_head, ["a", "b"], "left_anti"), sets, per_cent), "more_links")
-    if not more.isEmpty():
-        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    components = joined(components, confirmed(rest, "more"))
 
     named = classes.select("fingerprint", F.col("id").alias("class")).join(
         components, F.col("class") == F.col("node"), "left").select(
