@@ -35,6 +35,18 @@ def minute_ordinal(ts_ntz: Column) -> Column:
             + F.hour(ts_ntz) * 60 + F.minute(ts_ntz))
 
 
+def micros_ordinal(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
+    seconds = F.date_part(F.lit("SECOND"), ts_ntz)
+    return minute_ordinal(ts_ntz) * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def ntz_from_micros(micros: Column) -> Column:
+    """The wall-clock timestamp that lies so many microseconds after 1970-01-01 00:00."""
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def minutes_crossed(start: Column, end: Column) -> Column:
     """Number of minute boundaries crossed from ``start`` to ``end`` (negative if reversed)."""
     return minute_ordinal(end) - minute_ordinal(start)

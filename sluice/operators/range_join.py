@@ -15,6 +15,8 @@ bucket).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,33 +55,23 @@ def range_join(points: DataFrame, point_col: str, ranges: DataFrame, lo: str, hi
     fine_rows = int(stats["fine_rows"] or 0)
     coarse_rows = int(stats["coarse_rows"] or 0)
 
-    def join_level(rng: DataFrame, bits: int, n_rows: int) -> DataFrame:
+    def join_level(points: DataFrame, rng: DataFrame, bits: int, n_rows: int, kind: str) -> DataFrame:
         exploded = _explode(rng, lo, hi, bits)
         if n_rows <= broadcast_max_rows:
             exploded = F.broadcast(exploded)
         p = points.withColumn("_bucket", F.shiftright(F.col(point_col), bits))
         cond = ((p["_bucket"] == exploded["_bucket"])
                 & (p[point_col] >= exploded[lo]) & (p[point_col] <= exploded[hi]))
-        return p.join(exploded, cond, "inner").drop(p["_bucket"]).drop(exploded["_bucket"])
+        joined = p.join(exploded, cond, kind).drop(p["_bucket"])
+        return joined.drop(exploded["_bucket"]) if kind == "inner" else joined
 
-    matched = join_level(fine, FINE_BITS, fine_rows)
-    if coarse_rows:
-        matched = matched.unionByName(join_level(coarse, COARSE_BITS, coarse_rows))
-    if how == "inner":
-        return matched
-    if how != "left":
+    levels = [(fine, FINE_BITS, fine_rows)] + ([(coarse, COARSE_BITS, coarse_rows)] if coarse_rows else [])
+    matched = [join_level(points, *level, "inner") for level in levels]
+    if how == "left":
+        # Points with no range (including NULL points) keep one row with NULL range columns.
+        for level in levels:
+            points = join_level(points, *level, "left_anti")
+        matched.append(points.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in ranges.schema.fields]))
+    elif how != "inner":
         raise ValueError(f"unsupported join type {how}")
-    # Points with no range (including NULL points) keep one row with NULL range columns.
-    keyed = points.withColumn("_rid", F.monotonically_increasing_id())
-    return _left_from_inner(keyed, point_col, matched, ranges, lo, hi, max_fine_buckets,
-                            broadcast_max_rows)
-
-
-def _left_from_inner(keyed, point_col, matched, ranges, lo, hi, max_fine_buckets,
-                     broadcast_max_rows):
-    inner = range_join(keyed, point_col, ranges, lo, hi, "inner", max_fine_buckets,
-                       broadcast_max_rows)
-    unmatched = keyed.join(inner.select("_rid").distinct(), "_rid", "left_anti")
-    for f in ranges.schema.fields:
-        unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return inner.unionByName(unmatched).drop("_rid")
+    return reduce(DataFrame.unionByName, matched)

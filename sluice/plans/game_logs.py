@@ -300,23 +300,29 @@ def late_event_report(spark: SparkSession, sf_dir: str, late_minutes: int = 60)
                  F.floor(F.max(delay) / 60_000_000).cast("bigint").alias("max_delay_minutes")))
 
 
-def ip_range_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each address range with the next range in start order, flagged as overlapping or leaving a gap.
+def range_gaps(ranges: DataFrame) -> DataFrame:
+    """Each address range with the next range in start order, whether the two overlap, and the gap between them.
 
-    The next range comes from the skew-safe next-row operator with no key: the
-    whole table is one ordered sequence, range-partitioned so no task holds it all.
+    A gap counts only addresses that no earlier range covers, so a range nested in a wider one
+    leaves none.  The whole table is one ordered sequence, range-partitioned so no task holds it all.
     """
-    from ..operators.ordered import lead_by_key
-    ranges = read_table(spark, sf_dir, "ip_locations").select("start_ip", "end_ip", "start_ip_int",
-                                                              "end_ip_int")
-    nxt = lead_by_key(ranges, [], ["start_ip_int", "end_ip_int"],
+    from ..operators.ordered import lead_by_key, running_max
+    order = ["start_ip_int", "end_ip_int"]
+    reached = running_max(ranges.select("start_ip", "end_ip", *order), order, "end_ip_int", "reached")
+    nxt = lead_by_key(reached, [], order,
                       F.struct(F.col("start_ip").alias("ip"), F.col("start_ip_int").alias("n")), "next_range")
-    gap = F.col("next_range").getField("n") - F.col("end_ip_int") - 1
+    start = F.col("next_range").getField("n")
+    gap = start - F.col("reached") - 1
     return nxt.select("start_ip", "end_ip", F.col("next_range").getField("ip").alias("next_start_ip"),
-                      (gap < 0).alias("overlaps_next"),
+                      (start <= F.col("end_ip_int")).alias("overlaps_next"),
                       F.when(gap > 0, gap).otherwise(F.lit(0)).cast("bigint").alias("gap_addresses"))
 
 
+def ip_range_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overlaps and gaps in the address location table."""
+    return range_gaps(read_table(spark, sf_dir, "ip_locations"))
+
+
 LATE_EVENTS_SQL = "WITH " + _TYPED_RECORDS_SQL + """
 , d AS (SELECT log_file_name, landed_ts,
                epoch_us(landed_ts) - epoch_us(datetime_iso8601) AS delay FROM addr)
@@ -327,12 +333,12 @@ FROM d GROUP BY log_file_name
 
 RANGE_GAPS_SQL = """
 WITH n AS (
-  SELECT start_ip, end_ip, end_ip_int,
+  SELECT start_ip, end_ip, end_ip_int, max(end_ip_int) OVER (ORDER BY start_ip_int, end_ip_int) AS reached,
          lead(start_ip) OVER (ORDER BY start_ip_int, end_ip_int) AS next_start_ip,
          lead(start_ip_int) OVER (ORDER BY start_ip_int, end_ip_int) AS next_start
   FROM ip_locations)
-SELECT start_ip, end_ip, next_start_ip, next_start - end_ip_int - 1 < 0 AS overlaps_next,
-       CASE WHEN next_start - end_ip_int - 1 > 0 THEN next_start - end_ip_int - 1 ELSE 0 END::BIGINT AS gap_addresses
+SELECT start_ip, end_ip, next_start_ip, next_start <= end_ip_int AS overlaps_next,
+       CASE WHEN next_start - reached - 1 > 0 THEN next_start - reached - 1 ELSE 0 END::BIGINT AS gap_addresses
 FROM n
 """
 

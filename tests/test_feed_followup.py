@@ -1,4 +1,4 @@
-"""Rejected log records and weekly retention, against DuckDB and on small built rows."""
+"""Rejected log records, weekly retention and address gaps, against DuckDB and on small built rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from sluice.plans import rejects, retention
+from sluice.plans import game_logs, rejects, retention
 
 from .conftest import assert_same_rows, duckdb_rows
 
@@ -32,3 +32,17 @@ def test_retention_counts_weeks_without_activity(spark):
              for r in retention.weekly_retention(events).collect()}
     assert found == {(1, 0): (2, 2, 1.0), (1, 1): (2, 0, 0.0), (1, 2): (2, 0, 0.0), (1, 3): (2, 1, 0.5),
                      (15, 0): (1, 1, 1.0), (15, 1): (1, 0, 0.0)}
+
+
+def test_nested_ranges_leave_no_false_gap(spark):
+    ranges = spark.createDataFrame([("a", "b", 0, 100), ("c", "d", 10, 20), ("e", "f", 50, 60), ("g", "h", 111, 120)],
+                                   "start_ip string, end_ip string, start_ip_int long, end_ip_int long")
+    found = {r["start_ip"]: (r["next_start_ip"], r["overlaps_next"], r["gap_addresses"])
+             for r in game_logs.range_gaps(ranges).collect()}
+    assert found == {"a": ("c", True, 0), "c": ("e", False, 0), "e": ("g", False, 10), "g": (None, None, 0)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_gaps_match_reference_sql(spark, data_root, folder):
+    sf_dir = f"{data_root}/{folder}"
+    assert_same_rows(game_logs.ip_range_gaps(spark, sf_dir), duckdb_rows(sf_dir, game_logs.RANGE_GAPS_SQL))

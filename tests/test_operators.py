@@ -56,8 +56,9 @@ def test_range_join_left_keeps_unmatched_and_plans_no_nested_loop(spark):
     pdf = spark.createDataFrame([(1, 5), (2, 100), (3, None), (4, 70000)], "pid long, p long")
     rdf = spark.createDataFrame([(10, 0, 10), (11, 8, 65600), (12, 60000, 70000)],
                                 "rid long, lo long, hi long")
-    left = range_join(pdf, "p", rdf, "lo", "hi", how="left").select("pid", "rid").collect()
-    assert sorted((r[0], r[1]) for r in left) == [(1, 10), (2, 11), (3, None), (4, 12)]
+    for widest in (64, 1):  # with 1, the second range goes through the coarser buckets
+        left = range_join(pdf, "p", rdf, "lo", "hi", "left", widest).select("pid", "rid").collect()
+        assert sorted((r[0], r[1]) for r in left) == [(1, 10), (2, 11), (3, None), (4, 12)]
     inner = range_join(pdf, "p", rdf, "lo", "hi")
     inner.collect()
     plan = _plan(inner)
