@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sluice.llm import byte_bpe, language_crf, secret_forest
 from sluice.llm.decontaminate import find_matches
 from sluice.llm.near_duplicates import near_duplicates
-from sluice.llm.queries import NEAR_DUPLICATE
 from sluice.session import job_dir
 from sluice.tables import read_table
 
@@ -24,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one of rows that share an id."""
-    groups = near_duplicates(docs, "doc_id", "text", NEAR_DUPLICATE)
+    """Keep one document of each group that shares 80 % of its shingles or more, and one of rows that share an id."""
+    groups = near_duplicates(docs, "doc_id", "text", 80)
     kept = docs.join(groups.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     nameless = F.when(F.col("doc_id").isNull(), F.col("text"))
     return kept.withColumn("_nameless", nameless).dropDuplicates(["doc_id", "_nameless"]).drop("_nameless")
