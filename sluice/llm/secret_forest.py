@@ -11,12 +11,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of at least 20 characters that keys are made of.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Words by which code and settings name a secret.
+NAMES = "(?i:token|secret|passw|pwd|api_?key|access_?key|private|credential|auth)"
+#: Runs of at least 20 characters that keys are made of, with "=" only as padding at the end.  A
+#: run that names a secret and is assigned a value is no candidate, so it stands before its value.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?![A-Za-z0-9+/_-]*" + NAMES + r"\w*[\"']?\s*[=:]\s*[^\s=])"
+             r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters kept on either side of a candidate.
 BESIDE = 40
-#: Words by which code and settings name a secret.
-NAMES = "(?i)(token|secret|passw|pwd|api_?key|access_?key|private|credential|auth)"
 #: Findings that the forest is trained on, at most, and words in its dictionary.
 SAMPLE_FINDINGS, DICTIONARY = 20_000, 300
 TREES, TREE_DEPTH = 15, 4
