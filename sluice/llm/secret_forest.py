@@ -1,8 +1,9 @@
 """Find secrets in texts, with a random forest that removes false findings.
 
-Every long run of key characters is a candidate.  A forest judges it by its length, how often
-its characters change class, how much of it common words cover, where the text comes from and
-the words beside it.  The forest is trained from labelled findings and then written as an SQL
+Every long run of key characters, every value assigned to a secret's name and every private key
+in PEM form is a candidate.  A forest judges it by its length, how often its characters change
+class, how much of it common words cover, where the text comes from, the words beside it and a
+rule for known forms and assignments.  The forest is trained from labelled findings and then written as an SQL
 expression, so that texts are scanned in place, without moving a row.
 """
 
@@ -13,10 +14,34 @@ from pyspark.sql import functions as F
 
 #: Words by which code and settings name a secret.
 NAMES = "(?i:token|secret|passw|pwd|api_?key|access_?key|private|credential|auth)"
+#: What stands before a value that is assigned to a secret's name or sent as a bearer token.
+#: The sign after the word is looked for first, as few words have one.
+ASSIGNED = (r"(?:(?=[\w-]++[\"']?\s*[:=])(?=[\w-]*?" + NAMES + r")[\w-]++[\"']?\s*[:=]=*+>?+\s*[\"']?(?:(?i:bearer|basic)\s+)?"
+            r"|(?i:bearer)\s+(?=\S{16}))")
+#: The value: up to the closing quote, or up to white space or the next parameter.  Quoted sentences are none.
+VALUE = (r"(?:(?<=\")[^\"\s]++(?=\")|(?<=')[^'\s]++(?=')|(?<![\"'])[^\s\"'&,;<=]"
+         r"[^\s\"'&,;<]*+(?:[&,;<](?![\w.-]+[=:]|/?\w+>|[\s\"']|$)[^\s\"'&,;<]*+)*+)")
+#: Private keys in PEM form, with their end or as far as their lines go.
+PEM = (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+(?:-(?!----)[^-]*+){0,9}+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+       r"|(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+)++)")
+WEB_TOKEN = r"eyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]*+"
 #: Runs of at least 20 characters that keys are made of, with "=" only as padding at the end.  A
 #: run that names a secret and is assigned a value is no candidate, so it stands before its value.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?![A-Za-z0-9+/_-]*" + NAMES + r"\w*[\"']?\s*[=:]\s*[^\s=])"
-             r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?![A-Za-z0-9+/_-]*" + NAMES + r"\w*[\"']?\s*[=:]\s*[^\s=])"
+       r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: A candidate, together with the name that it is assigned to.  All forms start where a word does.
+CANDIDATE = rf"(?<![\w-])(?:{ASSIGNED}{VALUE}|{WEB_TOKEN}|{PEM}|{RUN})"
+#: Values that are secrets by their form, wherever they stand.
+KNOWN = (r"^(?:-----BEGIN |(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[pousr]_\w{30}|github_pat_\w{20}|glpat-[\w-]{20}|xox[abeoprs]-[\w-]{10}"
+         r"|[sr]k_live_\w{16}|AIza[\w-]{35}$|eyJ[\w-]+\.[\w-]+\.)")
+#: Names that make even a short value a secret; "tokenizer" or "author" don't.
+PLAIN_NAME = (r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private|secret|auth)[_-]?key|credentials?)"
+              r"(?:[_-]?(?:key|value|\d+))?[\"']?\s*[:=]=*>?\s*[\"']?$")
+SENT = r"(?i)\b(?:bearer|basic)\s+$"
+ASSIGNED_END = NAMES + r"[\w-]*[\"']?\s*[:=]=*>?\s*[\"']?$|" + SENT
+#: Placeholders, and code that fetches a value.
+REFERENCE = r"^(?:\$?\{|\$\(|<.*>$|%[(s])"
+CODE = r"[(\[{]|^\$|://|^[A-Za-z_]\w*(?:\.[A-Za-z_]\w*)+$"
 #: Characters kept on either side of a candidate.
 BESIDE = 40
 #: Findings that the forest is trained on, at most, and words in its dictionary.
@@ -24,15 +49,18 @@ SAMPLE_FINDINGS, DICTIONARY = 20_000, 300
 TREES, TREE_DEPTH = 15, 4
 MASK = "[SECRET]"
 
-FEATURES = ["length", "transitions", "dictionary", "digits", "path", "named", "assigned", "quoted"]
+FEATURES = ["rule", "length", "transitions", "dictionary", "digits", "path", "named", "assigned", "quoted"]
 
 
 def candidates(text: Column, path: Column) -> Column:
     """Candidates of a text: array<struct<value, before, after, path>>, in order."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     between = F.split(text, CANDIDATE, -1)
-    return F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda value, i: F.struct(
-        value.alias("value"), F.right(F.get(between, i), F.lit(BESIDE)).alias("before"),
+    parted = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda found: F.struct(
+        found.alias("found"), F.regexp_extract(found, rf"^{ASSIGNED}(?=\S)", 0).alias("name")))
+    return F.transform(parted, lambda p, i: F.struct(
+        F.substr(p["found"], F.length(p["name"]) + 1).alias("value"),
+        F.right(F.concat(F.get(between, i), p["name"]), F.lit(BESIDE)).alias("before"),
         F.left(F.get(between, i + 1), F.lit(BESIDE)).alias("after"), F.coalesce(path.cast("string"), F.lit("")).alias("path")))
 
 
@@ -41,15 +69,20 @@ def _features(c: Column, dictionary: list[str]) -> list[Column]:
     share = lambda pattern: 1 - F.length(F.regexp_replace(value, F.lit(pattern), F.lit(""))) / length
     runs = F.size(F.regexp_extract_all(c["value"], F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"), F.lit(0)))
     flag = lambda condition: F.when(condition, 1.0).otherwise(0.0)
-    return [length, runs / length, share("|".join(dictionary)) if dictionary else F.lit(0.0), share("[0-9]+"),
+    return [label_by_assignment(c).cast("double"), length, runs / length, share("|".join(dictionary)) if dictionary else F.lit(0.0), share("[0-9]+"),
             flag(c["path"].rlike("(?i)test|example|sample|doc")), flag(c["before"].rlike(NAMES + r"\W*$")),
             flag(c["before"].rlike(r"[=:]\s*[\"']?$")), flag(c["before"].rlike("[\"']$") & c["after"].rlike("^[\"']"))]
 
 
 def label_by_assignment(c: Column) -> Column:
-    """A label for findings that nobody has reviewed: 1 for a mixed value assigned to a secret's name, else 0."""
-    mixed = c["value"].rlike("[0-9]") & c["value"].rlike("[A-Za-z]")
-    return F.when(mixed & c["before"].rlike(NAMES + r"\w*[\"']?\s*[=:]\s*[\"']?$"), 1).otherwise(0)
+    """A label for findings that nobody has reviewed: 1 for a known form of key and for a mixed value that is
+    assigned to a secret's name or sent as a bearer token, else 0.  Short values need a plain name."""
+    value, before = c["value"], c["before"]
+    quoted = before.rlike("[\"']$")
+    mixed = value.rlike("[A-Za-z]") & (value.rlike("[0-9]") | (quoted & value.rlike("[!@#$%^&*+?]")))
+    fetched = value.rlike(REFERENCE) | (~quoted & value.rlike(CODE))
+    named = F.when(F.length(value) >= 20, before.rlike(ASSIGNED_END)).otherwise(before.rlike(PLAIN_NAME) | before.rlike(SENT))
+    return F.when(value.rlike(KNOWN) | (mixed & ~fetched & named), 1).otherwise(0)
 
 
 class SecretForest:
@@ -69,7 +102,7 @@ class SecretForest:
             return F.when(F.get(x, F.lit(feature)) <= threshold, vote(lower, x)).otherwise(vote(higher, x))
 
         if not self.trees:
-            return F.lit(0.0)
+            return label_by_assignment(c).cast("double")
         # An array of one element names the features once for all trees.
         return F.get(F.transform(F.array(features), lambda x: sum((vote(t, x) for t in self.trees), F.lit(0.0)) / len(self.trees)), F.lit(0))
 
@@ -84,7 +117,7 @@ def train(findings: DataFrame, limit: int = SAMPLE_FINDINGS) -> SecretForest:
     """Train from findings with the columns value, before, after, path and label (1 for a secret, 0).
 
     About ``limit`` findings of each label, chosen by their hash, are used.  The dictionary holds
-    the words most frequent beside them.  Without findings of both labels nothing is a secret.
+    the words most frequent beside them.  Without findings of both labels ``label_by_assignment`` decides alone.
     """
     sizes = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
@@ -96,8 +129,10 @@ def train(findings: DataFrame, limit: int = SAMPLE_FINDINGS) -> SecretForest:
     dictionary = [r["word"] for r in sample.select(word.alias("word")).groupBy("word").count()
                   .orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
     c = F.struct("value", "before", "after", "path")
+    # Every split may use every feature, and of equally good ones the first.  So unless reviewed labels
+    # say otherwise, the rule also judges kinds of secrets that the sample doesn't hold.
     rows = sample.select(array_to_vector(F.array(*_features(c, dictionary))).alias("features"), F.col("label").cast("double").alias("label"))
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=11, featureSubsetStrategy="4").fit(rows)
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=11, featureSubsetStrategy="all").fit(rows)
     return SecretForest([_tree(t._java_obj.rootNode()) for t in forest.trees], dictionary)
 
 
@@ -115,4 +150,6 @@ def find_secrets(text: Column, path: Column, forest: SecretForest) -> Column:
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
     """The text with every secret replaced by a mask; null stays null."""
-    return F.aggregate(F.transform(secrets, lambda s: s["value"]), text, lambda held, value: F.replace(held, value, F.lit(MASK)))
+    # Longer values go first, as a short one may be part of them.
+    values = F.reverse(F.array_sort(F.transform(secrets, lambda s: F.struct(F.length(s["value"]).alias("n"), s["value"].alias("value")))))
+    return F.aggregate(F.transform(values, lambda s: s["value"]), text, lambda held, value: F.replace(held, value, F.lit(MASK)))
