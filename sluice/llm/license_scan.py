@@ -20,7 +20,7 @@ BANDS = 16
 LEAST_CONTAINED = 0.8
 
 #: Notices by which a text states its license.
-TEMPLATES = {
+TEMPLATES: dict[str, str | list[str]] = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "MIT (permission notice)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
@@ -28,13 +28,29 @@ TEMPLATES = {
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL (any later version)": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                                "published by the Free Software Foundation",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
            "following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "LGPL": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "AGPL": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for _code, _words in _CREATIVE_COMMONS.items():
+    for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES[f"CC-{_code}-{_version}"] = [f"Licensed under CC {_code} {_version}",
+                                               f"This work is licensed under a Creative Commons {_words} {_version} {_kind} License"]
+#: Identifiers that source files name in an SPDX line.
+_SPDX = ["Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "EPL-2.0", "Unlicense", "CC0-1.0",
+         *[f"{_name}-{_which}" for _name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for _which in ("only", "or-later")],
+         *[f"CC-{_code}-{_version}" for _code in _CREATIVE_COMMONS for _version in ("4.0", "3.0")]]
+for _name in _SPDX:
+    _known = TEMPLATES.get(_name, [])
+    TEMPLATES[_name] = [*([_known] if isinstance(_known, str) else _known), f"SPDX-License-Identifier: {_name}"]
 
 
 def _word_hashes(text: Column) -> Column:
@@ -73,16 +89,18 @@ def _scanned(text: Column, step: int) -> Column:
         s["n"].alias("n"), s["shingles"].alias("shingles"), _windows(s["shingles"], step).alias("windows")))))
 
 
-def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str] | None = None,
+def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str | list[str]] | None = None,
                   contained: float = LEAST_CONTAINED) -> DataFrame:
     """Licenses stated in each text: doc_id, license, contained (share of the template), at (first word).
 
     Texts without a notice, null and empty texts give no row.  Templates of fewer than three
-    words match nothing.  ``templates`` maps names to texts; all of them go to every executor,
+    words match nothing.  A license whose matching words are all part of a fuller match is left out,
+    so a notice with a further restriction isn't taken for the one without.  ``templates`` maps names to one or more texts; all of them go to every executor,
     so it should hold notices rather than a corpus.
     """
     spark = docs.sparkSession
-    given = spark.createDataFrame(list((templates or TEMPLATES).items()), "license string, text string")
+    notices = [(name, text) for name, texts in (templates or TEMPLATES).items() for text in ([texts] if isinstance(texts, str) else texts)]
+    given = spark.createDataFrame(notices, "license string, text string")
     index = (given.select("license", _scanned(F.col("text"), 1)).where(F.size("shingles") > 0)
              .select("license", "n", "shingles", F.explode("windows").alias("window"))
              .select("license", "n", "shingles", F.posexplode("window.bands").alias("band", "key")).distinct())
@@ -99,6 +117,11 @@ def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[s
                  .join(F.broadcast(index), ["band", "key"]).drop("band", "key"))
     start = F.greatest(F.col("at") - F.col("n"), F.lit(0))
     around = F.slice("text", start + 1, 2 * F.col("n") + WINDOW)
-    share = F.size(F.array_intersect("shingles", around)) / F.size(F.array_distinct("shingles"))
-    return (retrieved.withColumn("contained", share).where(F.col("contained") >= contained)
-            .groupBy("doc_id", "license").agg(F.max("contained").alias("contained"), F.min("at").alias("at")))
+    hits = F.array_intersect("shingles", around)
+    share = F.size("hits") / F.size(F.array_distinct("shingles"))
+    found = (retrieved.withColumn("hits", hits).withColumn("contained", share).where(F.col("contained") >= contained)
+             .groupBy("doc_id", "license").agg(F.max(F.struct("contained", "hits")).alias("best"), F.min("at").alias("at"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("license", "best.contained", "at", "best.hits")).alias("all")))
+    part_of = lambda a, b: (F.size(a["hits"]) < F.size(b["hits"])) & (F.size(F.array_except(a["hits"], b["hits"])) == 0)
+    whole = F.filter("all", lambda a: ~F.exists("all", lambda b: part_of(a, b)))
+    return found.select("doc_id", F.inline(whole)).drop("hits")
