@@ -21,9 +21,11 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +37,9 @@ _RUNS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Runs and pieces that a Python worker remembers; beyond it, the memory starts anew.
 REMEMBERED = 100_000
 #: Rare words fill these memories faster: pieces, and pairs of neighbours.
-REMEMBERED_PIECES, REMEMBERED_PAIRS = 200_000, 400_000
+REMEMBERED_PIECES, REMEMBERED_PAIRS = 100_000, 200_000
+#: Characters that are encoded before their ids are handed on.
+SLICE_CHARS = 2_000_000
 
 
 class Remembered(dict):
@@ -174,35 +178,40 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode(text: Column, ranks: str) -> Column:
-    """Token ids of every text, as array<int>; a null or empty text has none.
-
-    ``ranks`` is the path of a rank file that every executor can read.
-    """
-
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _encoded(ranks: str, text_col: str, decoded: bool):
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks)
-        for texts in batches:
-            yield texts.map(bpe.encode)
+        for batch in batches:
+            texts, first = batch.column(text_col), 0
+            while first < batch.num_rows:
+                ids, size, end = [], 0, first
+                while end < batch.num_rows and size < SLICE_CHARS:
+                    text = texts[end].as_py() or ""
+                    ids.append(bpe.encode(text))
+                    size, end = size + len(text), end + 1
+                columns = {"ids": pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))}
+                if decoded:
+                    columns["decoded"] = pa.array([decode_ids(i, bpe.token) for i in ids], pa.binary())
+                part = batch.slice(first, end - first)
+                kept = [name for name in part.schema.names if name not in columns]
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), *columns.values()], [*kept, *columns])
+                first = end
         bpe.forget()
 
-    return F.pandas_udf(ids, "array<int>")(F.coalesce(text.cast("string"), F.lit("")))
+    return added
 
 
-def round_trip(text: Column, ranks: str) -> Column:
-    """Ids of every text and the bytes they decode to: struct<ids array<int>, decoded binary>.
+def encode_texts(docs: DataFrame, text_col: str, ranks: str, decoded: bool = False) -> DataFrame:
+    """Add the token ids of every text as ``ids`` and, if wanted, the bytes that they decode to as ``decoded``.
 
-    One pass does both, so that no second set of Python workers holds a vocabulary.
+    A null or empty text has no ids and no bytes.  Columns of these names are replaced.  ``ranks`` is the path
+    of a rank file that every executor can read.  Texts are encoded and handed on a few million
+    characters at a time, so memory doesn't depend on how many texts Spark sends at once.
     """
-
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        bpe = load(ranks)
-        for texts in batches:
-            ids = texts.map(bpe.encode)
-            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, bpe.token))})
-        bpe.forget()
-
-    return F.pandas_udf(both, "ids array<int>, decoded binary")(F.coalesce(text.cast("string"), F.lit("")))
+    new = [StructField("ids", ArrayType(IntegerType()))] + ([StructField("decoded", BinaryType())] if decoded else [])
+    docs = docs.withColumn(text_col, docs[text_col].cast("string"))
+    kept = [f for f in docs.schema.fields if f.name not in {n.name for n in new}]
+    return docs.mapInArrow(_encoded(ranks, text_col, decoded), StructType(kept + new))
 
 
 def decode_ids(ids: np.ndarray, token: dict[int, bytes]) -> bytes:

@@ -82,6 +82,8 @@ class Benchmark:
             ids[end - 1 - len(own):end - 1] = np.fromiter(map(self.numbers.__getitem__, own), np.int64, len(own))
         found = [[] for _ in texts]
         for length, suffixes, items, item_at, pairs, firsts in self.parts:
+            if length > len(ids):
+                continue
             starts = firsts[ids[:len(ids) - length + 1]]
             if length > 1:
                 good = np.append(0, np.cumsum(pairs[_pair_keys(ids)]))

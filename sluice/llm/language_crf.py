@@ -22,6 +22,8 @@ from sluice.llm.byte_bpe import REMEMBERED
 
 #: Labelled texts that the model is fitted on, for each language, about.
 SAMPLE_TEXTS = 120
+#: Characters of the longest text that the model learns from.
+SAMPLE_CHARS = 200_000
 #: Words per chain.  Longer texts are labelled in several chains, each over its whole stretch.
 CHAIN = 64
 FEATURES = 1 << 16
@@ -139,6 +141,8 @@ class LanguageModel:
 
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
         """For every text given as words, the probabilities of each language for each word."""
+        if not self.languages:
+            return [np.zeros((len(text), 0), np.float32) for text in texts]
         used = set().union(*texts)
         if new := [w for w in used if w not in self.scores]:
             if len(self.scores) + len(new) > REMEMBERED:
@@ -200,9 +204,12 @@ def fit(texts: list[str], languages: list[str], passes: int = 25, seed: int = 7)
 
 
 def fit_sample(labelled: DataFrame, id_col: str, text_col: str, language_col: str, per_language: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit the model to about ``per_language`` whole texts of every language, chosen by a hash of their id."""
+    """Fit the model to about ``per_language`` whole texts of every language, chosen by a hash of their id.
+
+    Texts of more than ``SAMPLE_CHARS`` characters aren't learned from, which bounds the sample's size.
+    """
     rows = labelled.select(labelled[id_col].alias("id"), labelled[text_col].alias("text"), labelled[language_col].alias("lang")
-                           ).where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+                           ).where("id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= SAMPLE_CHARS)
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     part = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1_000_000))
     limit = F.lit(0)

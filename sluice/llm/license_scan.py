@@ -10,30 +10,42 @@ Each band is one MinHash value, so windows of similarity s meet with probability
 1 - (1 - s) ** BANDS or more: 0.99998 at one half.
 """
 
+from random import Random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW, STEP, SHINGLE = 8, 4, 3
 PER_WINDOW = WINDOW - SHINGLE + 1
-#: At most 16: as many orders as four leading bits have.
 BANDS = 16
+#: Each band orders shingles anew by a multiplication modulo this prime.
+PRIME = (1 << 31) - 1
 LEAST_CONTAINED = 0.8
 
-#: Notices by which a text states its license.
-TEMPLATES: dict[str, str | list[str]] = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
+#: Words that come before "under the ... License".
+VERBS = ["licensed", "released", "distributed", "available", "published", "provided", "covered"]
+#: Names of licenses as such notices write them.
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3 license"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2 license"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
+    "ISC": ["ISC License"],
+    "BSD": ["BSD License", "BSD 2-Clause License", "BSD 3-Clause License"],
+}
+#: Other notices by which a text states its license.
+TEMPLATES: dict[str, str | list[str]] = {name: [f"{verb} under the {own}" for own in names for verb in VERBS] for name, names in NAMES.items()} | {
     "MIT (permission notice)": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                                "and associated documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "GPL (any later version)": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                                "published by the Free Software Foundation",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-           "following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "BSD (redistribution notice)": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                                   "following conditions are met",
+    "MPL-2.0 (source notice)": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "LGPL": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "AGPL": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "ISC (permission notice)": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
     "Unlicense": "This is free and unencumbered software released into the public domain",
 }
@@ -43,7 +55,7 @@ _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY
 for _code, _words in _CREATIVE_COMMONS.items():
     for _version, _kind in (("4.0", "International"), ("3.0", "Unported")):
         TEMPLATES[f"CC-{_code}-{_version}"] = [f"Licensed under CC {_code} {_version}",
-                                               f"This work is licensed under a Creative Commons {_words} {_version} {_kind} License"]
+                                               f"Creative Commons {_words} {_version} {_kind} License"]
 #: Identifiers that source files name in an SPDX line.
 _SPDX = ["Apache-2.0", "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "EPL-2.0", "Unlicense", "CC0-1.0",
          *[f"{_name}-{_which}" for _name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0") for _which in ("only", "or-later")],
@@ -69,24 +81,27 @@ def _bound(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _minhash(window: Column) -> Column:
-    """One value per band.  Shingles are random numbers, and each band orders them anew by flipping other leading bits."""
-    flips = F.array(*[F.lit((band << 60) - (1 << 64 if band > 7 else 0)).cast("long") for band in range(BANDS)])
-    return F.transform(flips, lambda flip: F.array_min(F.transform(window, lambda s: s.bitwiseXOR(flip))))
+def _orders(shingles: Column) -> Column:
+    """The shingles as numbers in another random order for every band."""
+    numbers = F.transform(shingles, lambda s: F.pmod(s, F.lit(PRIME)))
+    random = Random(5)
+    factors = F.array(*[F.lit(random.randrange(1, PRIME)).cast("long") for _ in range(BANDS)])
+    return _bound(numbers, lambda own: F.transform(factors, lambda f: F.transform(own, lambda s: s * f % PRIME)))
 
 
-def _windows(shingles: Column, step: int) -> Column:
-    """Windows as struct<at, bands>, each over the shingles of up to eight words from word ``at`` on."""
-    last = F.greatest(F.size(shingles) - (1 if step > 1 else PER_WINDOW), F.lit(0))
+def _windows(orders: Column, count: Column, step: int) -> Column:
+    """Windows as struct<at, bands>, each over the shingles of up to eight words from word ``at`` on: a MinHash value per band."""
+    last = F.greatest(count - (1 if step > 1 else PER_WINDOW), F.lit(0))
     return F.transform(F.sequence(F.lit(0), last, F.lit(step)), lambda i: F.struct(
-        i.alias("at"), _minhash(F.slice(shingles, i + 1, PER_WINDOW)).alias("bands")))
+        i.alias("at"), F.transform(orders, lambda own: F.array_min(F.slice(own, i + 1, PER_WINDOW))).alias("bands")))
 
 
 def _scanned(text: Column, step: int) -> Column:
     """One row per text: its words, its shingles and its windows."""
     shingled = _bound(_word_hashes(text), lambda words: F.struct(F.size(words).alias("n"), _shingles(words).alias("shingles")))
     return F.inline(F.array(_bound(shingled, lambda s: F.struct(
-        s["n"].alias("n"), s["shingles"].alias("shingles"), _windows(s["shingles"], step).alias("windows")))))
+        s["n"].alias("n"), s["shingles"].alias("shingles"),
+        _bound(_orders(s["shingles"]), lambda orders: _windows(orders, F.size(s["shingles"]), step)).alias("windows")))))
 
 
 def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str | list[str]] | None = None,

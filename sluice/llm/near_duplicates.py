@@ -7,24 +7,25 @@ about as much as a few hashes per shingle, yet no coordinate stays empty and the
 equal coordinates concentrates around the similarity as in MinHash.
 
 Texts with equal sets form one class.  Classes that agree in a whole band of coordinates meet
-in a bucket.  Links are confirmed on the full sets of shingles, and no bucket emits all its pairs:
+in a bucket.  Their shingle sets are built once and brought to where they are compared, in blocks
+of bounded size.  A block confirms links on the full sets and joins its members as it goes, so it
+emits at most one link fewer than it has members, however many pairs are similar:
 
-1. each text is compared with the first member of one of its first buckets; most copies join
-   their group by that, and links are joined to components;
-2. texts whose component differs from that of a bucket's first member are compared with it;
-3. members of a bucket that are still apart are compared by longer sketches, in blocks of
-   bounded size, and the pairs that may reach the threshold are confirmed as well.  The longer
-   sketch keeps families of texts just below the threshold from coming back as pairs.
+1. each text is compared in the group of the first member of one of its first buckets; most copies
+   join their component by that;
+2. texts whose component differs from that of a bucket's first member are compared in its group;
+3. buckets whose members are still apart are compared whole, every block with every other.
 
-Components are looked up before texts are dealt to their buckets, so buckets that lie within one
-component drop out as counts and never come back as rows.
+Between steps links are joined to components, and buckets that lie within one component drop out.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +35,14 @@ from sluice.session import job_dir
 SHINGLE_WORDS = 5
 #: 32 bands of 6 coordinates miss a pair of similarity 0.85 once in 4 million.
 BANDS, ROWS = 32, 6
-#: Coordinates by which members that are still apart are compared; the first ones sort out most pairs.
-LONG_SKETCH, SHORT_SKETCH = 1024, 128
-#: Standard deviations by which a sketch may underrate a pair that is compared in full all the same.
-DEVIATIONS = 5.5
 #: Bands of the first comparison: of texts with a similarity of 0.95, all but one in 200 meet in them.
 FIRST_BANDS = 4
-#: Members of a bucket that are compared in one piece.
-BUCKET_BLOCK = 512
+#: Members of a block and shingles in their sets, about.
+BLOCK_MEMBERS, BLOCK_SHINGLES = 512, 4_000_000
+#: Bits of the filter that tells which texts meet another one; 8 MB, whatever the number of texts.
+FILTER_BITS = 1 << 26
+#: Shingles that are counted at a time when a block is compared.
+_COUNTED = 4_096
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -109,50 +110,68 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n", "fingerprint", "bands"])
 
 
-def _whole_set(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingles(text).view(np.int64))
-
-
-def _long_sketch(texts: pd.Series) -> pd.Series:
-    """The lowest byte of every coordinate is enough to estimate by: one in 256 agrees by chance."""
-    sets = texts.map(shingles)
-    return sets.map(lambda x: sketch(x, LONG_SKETCH).astype(np.uint8).tobytes() if len(x) else bytes(LONG_SKETCH))
-
-
-def _close_pairs(per_cent: int):
-    at = per_cent / 100
-    floor = lambda size: at - DEVIATIONS * (at * (1 - at) / size) ** 0.5
-
-    def compare(rows: list[np.ndarray]) -> pd.DataFrame:
-        ids, component, side, n, sketches = rows
-        a, b = np.triu_indices(len(ids), 1)
-        keep = (component[a] != component[b]) & (100 * np.minimum(n[a], n[b]) >= per_cent * np.maximum(n[a], n[b]))
+def _sets(wanted: Broadcast):
+    """Shingle sets of the texts that the filter lets pass; a few others come along."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spot = batch.column("spot").to_numpy().view(np.uint64)
+            passes = (wanted.value[spot >> np.uint64(6)] >> (spot & np.uint64(63))) & np.uint64(1)
+            rows = batch.filter(pa.array(passes.astype(bool)))
+            items = [shingles(text.as_py()).view(np.int64) for text in rows.column("text")]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(items, pa.list_(pa.int64()))], ["id", "items"])
+    return sets
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times[number] > 1  # a shingle of one set alone is common to none
+    owner, number = owner[several], (np.cumsum(times > 1) - 1)[number[several]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    common = np.zeros((len(sets), len(sets)), np.float64)
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, _COUNTED):
+        a, b = np.searchsorted(number, [first, first + _COUNTED])
+        has = np.zeros((len(sets), _COUNTED), np.float32)
+        has[owner[a:b], number[a:b] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def _joining_links(per_cent: int):
+    def compare(ids: np.ndarray, component: np.ndarray, side: np.ndarray, sets: list[np.ndarray]) -> pd.DataFrame:
+        n, common = np.array([len(s) for s in sets]), _common(sets)
+        near = 100 * common >= per_cent * (n[:, None] + n[None, :] - common)
         if side.max() > 0:  # two blocks: pairs within one meet elsewhere
-            keep &= side[a] != side[b]
-        a, b = a[keep], b[keep]
-        whole = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
-        for size in (SHORT_SKETCH, LONG_SKETCH):
-            part = np.ascontiguousarray(whole[:, :size])
-            near = np.concatenate([(part[a[k:k + 20_000]] == part[b[k:k + 20_000]]).mean(axis=1) >= floor(size)
-                                   for k in range(0, len(a), 20_000)] or [np.zeros(0, bool)])
-            a, b = a[near], b[near]
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            near &= side[:, None] != side[None, :]
+        near |= component[:, None] == component[None, :]
+        links, left = [], np.ones(len(ids), bool)
+        for start in range(len(ids)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
+                at = reached.pop()
+                new = np.flatnonzero(near[at] & left)
+                left[new] = False
+                reached.extend(new.tolist())
+                links.extend((ids[at], ids[k]) for k in new if component[at] != component[k])
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows come sorted by group; the last group of a batch may go on in the next."""
-        held = None
+        columns, held = ["id", "component", "side", "items"], None
         for batch in batches:
             batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
             group = batch["group"].to_numpy()
             starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-            columns = [batch[c].to_numpy() for c in ("id", "component", "side", "n", "sketch")]
             for x, y in zip(starts, starts[1:]):
-                yield compare([c[x:y] for c in columns])
+                yield compare(*[batch[c].to_numpy()[x:y] for c in columns])
             held = batch.iloc[starts[-1]:]
         if held is not None and len(held):
-            yield compare([held[c].to_numpy() for c in ("id", "component", "side", "n", "sketch")])
+            yield compare(*[held[c].to_numpy() for c in columns])
 
-    return pairs
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, per_cent: int = 80) -> DataFrame:
@@ -172,62 +191,64 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, per_cent: int =
         return spark.read.parquet(f"{root}/{name}")
 
     signature = F.pandas_udf(_signature, "n int, fingerprint binary, bands array<long>")
-    whole_set, long_sketch = F.pandas_udf(_whole_set, "array<long>"), F.pandas_udf(_long_sketch, "binary")
     texts = docs.select(docs[id_col].cast("long").alias("id"), _bytes(docs[text_col]).alias("text"))
     signed = stored(texts.select("id", signature("text").alias("s")).select("id", "s.*"), "signatures")
     classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy("fingerprint")
                      .agg(F.min(F.struct("id", "n", "bands")).alias("c")).select("fingerprint", "c.*"), "classes")
 
-    def texts_of(ids: DataFrame) -> DataFrame:
-        return texts.join(ids.distinct(), "id").groupBy("id").agg(F.max("text").alias("text"))
-
-    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """Pairs (a, b) whose full sets of shingles are similar enough."""
+    # Only buckets with several classes matter from here on.
+    rows = classes.select("id", "n", F.posexplode("bands").alias("band", "bucket"))
+    several = rows.groupBy("bucket").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles")).where("members > 1")
+    meeting = stored(rows.join(several, "bucket"), "meeting")
+    spot = F.xxhash64("id").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bits = (meeting.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")).alias("bits")).toArrow())
+    wanted = np.zeros(FILTER_BITS >> 6, np.uint64)
+    wanted[bits["word"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    sets = stored(texts.where("id IS NOT NULL").select("id", "text", spot.alias("spot"))
+                  .mapInArrow(_sets(spark.sparkContext.broadcast(wanted)), "id long, items array<long>").where(F.size("items") > 0), "sets")
+
+    def compared(groups: DataFrame, name: str) -> DataFrame:
+        """Links (a, b) that join the members of each group: group, id, component, side."""
+        whole = groups.join(sets, "id").select("group", "id", "component", "side", "items")
+        return stored(whole.repartition("group").sortWithinPartitions("group").mapInPandas(_joining_links(per_cent), "a long, b long"), name)
+
+    def around_heads(pairs: DataFrame, name: str) -> DataFrame:
+        """Links found by comparing each text ``b`` in a block around its head ``a``."""
         pairs = stored(pairs, f"{name}_pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-        sets = stored(texts_of(ids).select("id", whole_set("text").alias("items")), f"{name}_sets")
-        side = lambda c: sets.select(F.col("id").alias(c), F.col("items").alias(f"{c}_items"))
-        common = F.size(F.array_intersect("a_items", "b_items"))
-        return stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                      .where(100 * common >= per_cent * (F.size("a_items") + F.size("b_items") - common)).select("a", "b"), name)
+        sizes = pairs.groupBy("a").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+        dealt = pairs.join(sizes, "a").withColumn("group", F.xxhash64("a", F.pmod(F.xxhash64("b"), "blocks")))
+        member = lambda c, component: dealt.select("group", F.col(c).alias("id"), F.col(component).alias("component"), F.lit(0).alias("side"))
+        return compared(member("b", "b_component").union(member("a", "a_component").distinct()), name)
+
+    def placed(components: DataFrame) -> DataFrame:
+        """Members of the buckets that aren't all in one component, each with its own component."""
+        own = meeting.join(components, meeting["id"] == components["node"], "left").withColumn("component", F.coalesce("component", "id")).drop("node")
+        mixed = own.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                          F.min(F.struct("id", "component")).alias("first")).where("x <> y")
+        return own.join(mixed.select("bucket", F.col("first.component").alias("head_component")), "bucket")
 
     def joined(components: DataFrame, links: DataFrame) -> DataFrame:
         if links.isEmpty():
             return components
         return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
-    def placed(components: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every text in each of its buckets, and the buckets whose members are not all in one component."""
-        rows = (classes.join(components, classes["id"] == components["node"], "left")
-                .select("id", "n", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("bucket")))
-        mixed = (rows.groupBy("bucket").agg(F.min(F.struct("id", "component")).alias("head"), F.count(F.lit(1)).alias("members"),
-                                            F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y"))
-        return rows, mixed.select("bucket", "members", F.col("head.id").alias("head"), F.col("head.component").alias("head_component"))
-
-    early = classes.select("id", F.explode(F.slice("bands", 1, FIRST_BANDS)).alias("bucket"))
-    heads = early.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head <> last")
-    to_first = early.join(heads, "bucket").where("id <> head").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a"))
-    components = stored(connected_components(confirmed(to_first.select("a", "b"), "first")), "first_components")
-
-    rows, mixed = placed(components)
-    to_head = rows.join(mixed, "bucket").where("component <> head_component").select(F.col("head").alias("a"), F.col("id").alias("b"))
-    components = stored(joined(components, confirmed(to_head.distinct(), "heads")), "components")
-
-    rows, mixed = placed(components)
-    blocks = F.ceil(F.col("members") / BUCKET_BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    apart = stored(rows.join(mixed.where("members > 2"), "bucket"), "apart")
-    sketches = texts_of(apart.select("id")).select("id", long_sketch("text").alias("sketch"))
-    groups = (apart.join(stored(sketches, "sketches"), "id")
-              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .withColumn("group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-              # In a group of two blocks, 1 and 2 tell them apart; a block alone has 0.
-              .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2))
-              .select("group", "id", "component", "side", "n", "sketch"))
-    rest = (groups.repartition("group").sortWithinPartitions("group")
-            .mapInPandas(_close_pairs(per_cent), "a long, b long")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    components = joined(components, confirmed(rest, "more"))
+    early = meeting.where((F.col("band") < FIRST_BANDS) & (F.col("id") != F.col("head")))
+    to_first = early.groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a"), F.max("n").alias("n"))
+    first = around_heads(to_first.select("a", "b", "n", F.col("a").alias("a_component"), F.col("b").alias("b_component")), "first")
+    components = stored(connected_components(first), "first_components")
+
+    to_head = placed(components).where("component <> head_component").select(
+        F.col("head").alias("a"), F.col("id").alias("b"), "n", F.col("head_component").alias("a_component"), F.col("component").alias("b_component"))
+    components = stored(joined(components, around_heads(to_head.distinct(), "heads")), "components")
+
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_MEMBERS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    apart = placed(components).where("members > 2").withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    rest = (apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
+            # In a group of two blocks, 1 and 2 tell them apart; a block alone has 0.
+            .withColumn("side", F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)))
+    components = joined(components, compared(rest, "rest"))
 
     named = classes.select("fingerprint", F.col("id").alias("class")).join(
         components, F.col("class") == F.col("node"), "left").select(

@@ -52,8 +52,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text they decode to."""
-    docs = read_table(spark, sf_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.round_trip(docs["text"], byte_bpe.default_ranks()).alias("both")).select("doc_id", "both.*")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_texts(docs, "text", byte_bpe.default_ranks(), decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

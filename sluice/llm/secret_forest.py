@@ -2,9 +2,10 @@
 
 Every long run of key characters, every value assigned to a secret's name and every private key
 in PEM form is a candidate.  A forest judges it by its length, how often its characters change
-class, how much of it common words cover, where the text comes from, the words beside it and a
-rule for known forms and assignments.  The forest is trained from labelled findings and then written as an SQL
-expression, so that texts are scanned in place, without moving a row.
+class, how much of it common words cover, where the text comes from and the words beside it.  It
+is trained from labelled findings and then written as an SQL expression, so that texts are scanned
+in place, without moving a row.  Keys of a known form are secrets whatever stands around them, and
+code that only fetches a value is none, so the forest judges what lies between.
 """
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -12,6 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.session import job_dir
+
 #: Words by which code and settings name a secret.
 NAMES = "(?i:token|secret|passw|pwd|api_?key|access_?key|private|credential|auth)"
 #: What stands before a value that is assigned to a secret's name or sent as a bearer token.
@@ -27,7 +30,7 @@ PEM = (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:[^-]*+(?:-(?!----)[^-]*
 WEB_TOKEN = r"eyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]*+"
 #: Runs of at least 20 characters that keys are made of, with "=" only as padding at the end.  A
 #: run that names a secret and is assigned a value is no candidate, so it stands before its value.
-RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?![A-Za-z0-9+/_-]*" + NAMES + r"\w*[\"']?\s*[=:]\s*[^\s=])"
+RUN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{20})(?!(?:\w*+[+/-])*+(?=\w*?" + NAMES + r")\w++[\"']?\s*[=:]\s*[^\s=])"
        r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: A candidate, together with the name that it is assigned to.  All forms start where a word does.
 CANDIDATE = rf"(?<![\w-])(?:{ASSIGNED}{VALUE}|{WEB_TOKEN}|{PEM}|{RUN})"
@@ -49,7 +52,7 @@ SAMPLE_FINDINGS, DICTIONARY = 20_000, 300
 TREES, TREE_DEPTH = 15, 4
 MASK = "[SECRET]"
 
-FEATURES = ["rule", "length", "transitions", "dictionary", "digits", "path", "named", "assigned", "quoted"]
+FEATURES = ["length", "transitions", "dictionary", "digits", "path", "named", "assigned", "quoted"]
 
 
 def candidates(text: Column, path: Column) -> Column:
@@ -69,20 +72,24 @@ def _features(c: Column, dictionary: list[str]) -> list[Column]:
     share = lambda pattern: 1 - F.length(F.regexp_replace(value, F.lit(pattern), F.lit(""))) / length
     runs = F.size(F.regexp_extract_all(c["value"], F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"), F.lit(0)))
     flag = lambda condition: F.when(condition, 1.0).otherwise(0.0)
-    return [label_by_assignment(c).cast("double"), length, runs / length, share("|".join(dictionary)) if dictionary else F.lit(0.0), share("[0-9]+"),
+    return [length, runs / length, share("|".join(dictionary)) if dictionary else F.lit(0.0), share("[0-9]+"),
             flag(c["path"].rlike("(?i)test|example|sample|doc")), flag(c["before"].rlike(NAMES + r"\W*$")),
             flag(c["before"].rlike(r"[=:]\s*[\"']?$")), flag(c["before"].rlike("[\"']$") & c["after"].rlike("^[\"']"))]
 
 
-def label_by_assignment(c: Column) -> Column:
-    """A label for findings that nobody has reviewed: 1 for a known form of key and for a mixed value that is
-    assigned to a secret's name or sent as a bearer token, else 0.  Short values need a plain name."""
+def decided_by_form(c: Column) -> Column:
+    """True for known forms of keys, bearer tokens and short values of a secret's name, false for what can't be a secret by its own form, and null for what the forest must judge."""
     value, before = c["value"], c["before"]
     quoted = before.rlike("[\"']$")
     mixed = value.rlike("[A-Za-z]") & (value.rlike("[0-9]") | (quoted & value.rlike("[!@#$%^&*+?]")))
     fetched = value.rlike(REFERENCE) | (~quoted & value.rlike(CODE))
-    named = F.when(F.length(value) >= 20, before.rlike(ASSIGNED_END)).otherwise(before.rlike(PLAIN_NAME) | before.rlike(SENT))
-    return F.when(value.rlike(KNOWN) | (mixed & ~fetched & named), 1).otherwise(0)
+    short = F.length(value) < 20  # only the name makes it a candidate, so there is nothing left to judge
+    return F.when(value.rlike(KNOWN), True).when(~mixed | fetched, False).when(before.rlike(SENT), True).when(short, before.rlike(PLAIN_NAME))
+
+
+def label_by_assignment(c: Column) -> Column:
+    """A label for findings that nobody has reviewed: 1 for a value that is assigned to a secret's name or sent as a bearer token, else 0."""
+    return F.when(F.coalesce(decided_by_form(c), c["before"].rlike(ASSIGNED_END)), 1).otherwise(0)
 
 
 class SecretForest:
@@ -101,10 +108,13 @@ class SecretForest:
             feature, threshold, lower, higher = tree
             return F.when(F.get(x, F.lit(feature)) <= threshold, vote(lower, x)).otherwise(vote(higher, x))
 
-        if not self.trees:
-            return label_by_assignment(c).cast("double")
-        # An array of one element names the features once for all trees.
-        return F.get(F.transform(F.array(features), lambda x: sum((vote(t, x) for t in self.trees), F.lit(0.0)) / len(self.trees)), F.lit(0))
+        if self.trees:
+            # An array of one element names the features once for all trees.
+            judged = F.get(F.transform(F.array(features), lambda x: sum((vote(t, x) for t in self.trees), F.lit(0.0)) / len(self.trees)), F.lit(0))
+        else:
+            judged = label_by_assignment(c).cast("double")
+        form = decided_by_form(c)
+        return F.when(form, 1.0).when(~form, 0.0).otherwise(judged)
 
 
 def _tree(node):
@@ -116,9 +126,14 @@ def _tree(node):
 def train(findings: DataFrame, limit: int = SAMPLE_FINDINGS) -> SecretForest:
     """Train from findings with the columns value, before, after, path and label (1 for a secret, 0).
 
-    About ``limit`` findings of each label, chosen by their hash, are used.  The dictionary holds
-    the words most frequent beside them.  Without findings of both labels ``label_by_assignment`` decides alone.
+    About ``limit`` findings of each label, chosen by their hash, are used, but none that its form decides.
+    The dictionary holds the words most frequent beside them.  Without findings of both labels
+    ``label_by_assignment`` decides alone.  Findings are written below the checkpoint folder once, as all steps need them.
     """
+    c = F.struct("value", "before", "after", "path")
+    path = job_dir(findings.sparkSession, "secret_findings")
+    findings.where(decided_by_form(c).isNull()).write.parquet(path)
+    findings = findings.sparkSession.read.parquet(path)
     sizes = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return SecretForest([], [])
@@ -128,9 +143,7 @@ def train(findings: DataFrame, limit: int = SAMPLE_FINDINGS) -> SecretForest:
     word = F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit("[a-z]{3,}"), F.lit(0)))
     dictionary = [r["word"] for r in sample.select(word.alias("word")).groupBy("word").count()
                   .orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
-    c = F.struct("value", "before", "after", "path")
-    # Every split may use every feature, and of equally good ones the first.  So unless reviewed labels
-    # say otherwise, the rule also judges kinds of secrets that the sample doesn't hold.
+    # Every split may use every feature, so no tree has to do without the words beside a value.
     rows = sample.select(array_to_vector(F.array(*_features(c, dictionary))).alias("features"), F.col("label").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, seed=11, featureSubsetStrategy="all").fit(rows)
     return SecretForest([_tree(t._java_obj.rootNode()) for t in forest.trees], dictionary)
@@ -149,7 +162,8 @@ def find_secrets(text: Column, path: Column, forest: SecretForest) -> Column:
 
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
-    """The text with every secret replaced by a mask; null stays null."""
-    # Longer values go first, as a short one may be part of them.
-    values = F.reverse(F.array_sort(F.transform(secrets, lambda s: F.struct(F.length(s["value"]).alias("n"), s["value"].alias("value")))))
-    return F.aggregate(F.transform(values, lambda s: s["value"]), text, lambda held, value: F.replace(held, value, F.lit(MASK)))
+    """The text with every secret replaced by a mask where it stands; null stays null.
+
+    A secret is replaced together with the characters before it, so equal text elsewhere isn't touched.
+    """
+    return F.aggregate(secrets, text, lambda held, s: F.replace(held, F.concat(s["before"], s["value"]), F.concat(s["before"], F.lit(MASK))))

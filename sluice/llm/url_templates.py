@@ -1,11 +1,12 @@
 """URL filter that learns a tree of path templates for every host.
 
-A path is a way through its host's tree, one segment after the other.  A segment that few of
-the pages at its place share is variable and becomes a wildcard; the others keep their own
-branch.  Pages whose verdict is known label the branches.  A branch whose labels don't differ
-significantly from its siblings' is merged with them, and a template is rejected when the
-smoothed share of blocked pages reaches a threshold.  Hosts without labels rely on what the
-same template shows elsewhere.
+A path is a way through its host's tree, one segment after the other.  A segment is fixed when it
+has few siblings at its place over all hosts, or stands out among many; the others are variable
+and become a wildcard, so the size of a host changes nothing.  Pages whose verdict is known label
+the branches.  From the host down, a branch whose labels don't differ significantly from its
+parent's is merged with it, and a template is rejected when the smoothed share of blocked pages
+reaches a threshold.  What the same template shows on other hosts, and then the parent, fills in
+for missing labels.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 
 from sluice.session import job_dir
 
-#: Segments with branches of their own; what follows is part of the last wildcard.
-DEPTH = 3
-#: A segment keeps its own branch when it has so many pages and such a share of those at its place.
-LEAST_PAGES, LEAST_SHARE = 5, 0.02
+#: Places with so few different segments hold no variable ones; among more, a fixed segment has so many times the mean number of pages.
+FEW_SIBLINGS, STANDS_OUT = 20, 5
+#: The tree ends where so many levels in a row hold nothing but variable segments.
+VARIABLE_LEVELS = 2
 #: Labelled pages that the estimate from elsewhere counts for.
 SMOOTHING = 4.0
 #: Standard errors by which a branch must differ from all pages of its parent to stand alone.
@@ -56,37 +57,49 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     as often as they occur.  Without any label every template is allowed.
     """
     spark, root = pages.sparkSession, job_dir(pages.sparkSession, "url_templates")
-    segments = F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH)
     now = pages.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        now = now.withColumn("segment", F.get(segments, F.lit(level)))
-        now.write.parquet(f"{root}/{level}")
+    level, variable = 0, 0
+    while variable < VARIABLE_LEVELS:
+        now.withColumn("segment", F.get(F.split(F.regexp_replace("path", "^/", ""), "/"), F.lit(level))).write.parquet(f"{root}/{level}")
         now = spark.read.parquet(f"{root}/{level}")
-        branches = now.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("pages"))
-        places = branches.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
-        own = (branches.where(F.col("pages") >= LEAST_PAGES).join(places, ["host", "template"])
-               .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages")).select("host", "template", "segment", F.lit(True).alias("own")))
-        now = now.join(own, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", F.when(F.col("own"), F.concat(F.lit("/"), "segment"))
-                                 .when(F.col("segment").isNotNull(), "/*").otherwise(""))).drop("own", "segment")
-    now.write.parquet(f"{root}/placed")
-    now = spark.read.parquet(f"{root}/placed")
-
-    leaves = now.groupBy("host", "template").agg(*_counts()).withColumn("parent", F.regexp_extract("template", "^/[^/]*", 0))
-    parents = leaves.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-    elsewhere = leaves.groupBy("parent").agg(F.sum("labelled").alias("other_labelled"), F.sum("bad").alias("other_bad"))
-    total = leaves.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("labelled"), F.lit(0)) + 4)).alias("base"))
-    share = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
-    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.greatest("labelled", F.lit(1)))
-    alone = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) > DISTINCT_Z * error)
-    prior = (F.col("other_bad") + SMOOTHING * F.col("base")) / (F.col("other_labelled") + SMOOTHING)
-    purity = ((F.when(alone, F.col("bad")).otherwise(F.col("all_bad")) + SMOOTHING * prior)
-              / (F.when(alone, F.col("labelled")).otherwise(F.col("all_labelled")) + SMOOTHING))
-    judged = (leaves.join(parents, ["host", "parent"]).join(elsewhere, "parent").crossJoin(F.broadcast(total))  # one row
-              .select("host", "template", F.when(purity >= REJECT_FROM, "block").otherwise("allow").alias("template_verdict")))
+        kinds = now.where("segment IS NOT NULL").groupBy("template", "segment").agg(F.count(F.lit(1)).alias("pages"))
+        places = kinds.groupBy("template").agg((F.sum("pages") / F.count(F.lit(1))).alias("mean"), F.count(F.lit(1)).alias("siblings"))
+        fixed = kinds.join(places, "template").where((F.col("siblings") <= FEW_SIBLINGS) | (F.col("pages") >= STANDS_OUT * F.col("mean")))
+        fixed.select("template", "segment", F.lit(True).alias("fixed")).write.parquet(f"{root}/fixed_{level}")
+        fixed = spark.read.parquet(f"{root}/fixed_{level}")
+        variable = 0 if not fixed.isEmpty() else variable + 1
+        if kinds.isEmpty():
+            break
+        step = F.when(F.col("fixed"), F.concat(F.lit("/"), "segment")).when(F.col("segment").isNotNull(), "/*").otherwise("")
+        now = now.join(fixed, ["template", "segment"], "left").withColumn("template", F.concat("template", step)).drop("fixed", "segment")
+        level += 1
+    now = now.drop("segment")
+
+    leaves = now.groupBy("host", "template").agg(*_counts())
+    steps = F.split("template", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
+    ways = leaves.select("host", "template", "labelled", "bad", F.posexplode(above).alias("level", "branch"))
+    branches = ways.groupBy("host", "branch").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    elsewhere = branches.groupBy("branch").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    whole = ways.drop("labelled", "bad").join(branches, ["host", "branch"]).join(elsewhere, "branch")
+    ordered = F.array_sort(F.collect_list(F.struct("level", *[F.col(c).cast("double").alias(c) for c in ("labelled", "bad", "all_labelled", "all_bad")])))
+    none = F.struct(F.lit(0.0).alias("labelled"), F.lit(0.0).alias("bad"), F.lit(0.25).alias("purity"))
+    judged = whole.groupBy("host", "template").agg(ordered.alias("way")).select(
+        "host", "template", F.when(F.aggregate("way", none, _judged)["purity"] >= REJECT_FROM, "block").otherwise("allow").alias("template_verdict"))
     return now.join(judged, ["host", "template"])
 
 
+def _judged(parent: Column, branch: Column) -> Column:
+    """Labels that count for a branch, its own or those merged with its parent's, and its share of blocked pages."""
+    share = parent["bad"] / F.greatest(parent["labelled"], F.lit(1.0))
+    labelled = F.greatest(branch["labelled"], F.lit(1.0))
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / labelled)
+    alone = (branch["labelled"] > 0) & ((parent["labelled"] == 0) | (F.abs(branch["bad"] / labelled - share) > DISTINCT_Z * error))
+    counts = [F.when(alone, branch[c]).otherwise(parent[c]) for c in ("labelled", "bad")]
+    prior = (branch["all_bad"] + SMOOTHING * parent["purity"]) / (branch["all_labelled"] + SMOOTHING)
+    return F.struct(counts[0].alias("labelled"), counts[1].alias("bad"), ((counts[1] + SMOOTHING * prior) / (counts[0] + SMOOTHING)).alias("purity"))
+
+
 def filter_urls(pages: DataFrame, id_col: str, url_col: str, rules: list[tuple[str, str, str]]) -> DataFrame:
     """Judge every URL: page_id, host, path, rule, verdict, template.
 
