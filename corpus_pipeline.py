@@ -45,8 +45,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; ``exact`` tells whether the ids decode to the same bytes."""
-    both = byte_bpe.round_trip(docs["text"], byte_bpe.default_ranks())
-    encoded = docs.select("doc_id", "lang", "source", "text", both.alias("both")).select("*", "both.*")
+    docs = docs.select("doc_id", "lang", "source", "text")
+    encoded = byte_bpe.encode_texts(docs, "text", byte_bpe.default_ranks(), decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
 
