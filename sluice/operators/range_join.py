@@ -65,8 +65,19 @@ def range_join(points: DataFrame, point_col: str, ranges: DataFrame, lo: str, hi
         joined = p.join(exploded, cond, kind).drop(p["_bucket"])
         return joined.drop(exploded["_bucket"]) if kind == "inner" else joined
 
+    def both_levels(points: DataFrame) -> DataFrame:
+        """Every point looks up its fine and its coarse bucket in one join, so the points are read once."""
+        key = lambda column, bits, level: F.shiftright(F.col(column), bits) * 2 + level
+        rng = reduce(DataFrame.unionByName, [
+            r.withColumn("_bucket", F.explode(F.transform(F.sequence(F.shiftright(F.col(lo), bits), F.shiftright(F.col(hi), bits)), lambda b: b * 2 + level)))
+            for r, bits, level in ((fine, FINE_BITS, 0), (coarse, COARSE_BITS, 1))])
+        if fine_rows + coarse_rows <= broadcast_max_rows:
+            rng = F.broadcast(rng)
+        keyed = points.withColumn("_bucket", F.explode(F.array(key(point_col, FINE_BITS, 0), key(point_col, COARSE_BITS, 1))))
+        return keyed.join(rng, "_bucket").where(F.col(point_col).between(F.col(lo), F.col(hi))).drop("_bucket")
+
     levels = [(fine, FINE_BITS, fine_rows)] + ([(coarse, COARSE_BITS, coarse_rows)] if coarse_rows else [])
-    matched = [join_level(points, *level, "inner") for level in levels]
+    matched = [both_levels(points)] if coarse_rows else [join_level(points, *levels[0], "inner")]
     if how == "left":
         # Points with no range (including NULL points) keep one row with NULL range columns.
         for level in levels:

@@ -32,6 +32,10 @@ COORDINATION = DelimitedFormat(field_sep="=", record_sep="^", strip_line_breaks=
 # Reading a file with no declared format: LF records, comma fields, nothing else.
 DEFAULT_TEXT = DelimitedFormat(field_sep=",", record_sep="\n", drop_empty=True)
 
+#: The format of each subfolder's files.
+FOLDER_FORMATS = {"countries": COUNTRIES, "currencies": CURRENCIES, "fruit": FRUIT, "plant_heights": PLANT_HEIGHTS, "soil_types": SOIL_TYPES,
+                  "plant_soil": PLANT_SOIL, "sizes": SIZES, "product_line": PRODUCT_LINES, "coordination": COORDINATION}
+
 STAGE_URL = "https://stage.example/files/"
 
 

@@ -70,30 +70,38 @@ def _unquote(field: Column, quote: str) -> Column:
     return F.when(field.rlike(f"(?s)^{q}.*{q}\\z"), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(field)
 
 
+def _parts(record: Column, fmt: DelimitedFormat) -> Column:
+    """The raw fields of a record as an array."""
+    if fmt.field_sep is None:
+        return F.array(record)
+    sep = re.escape(fmt.field_sep)
+    if not fmt.quote:
+        return F.split(record, sep, -1)
+    q = re.escape(fmt.quote)
+    # One pass over the record: each match is a separator and its field.  Only a quote that
+    # opens a field and closes it before the next separator protects separators.
+    quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={sep}|\\z)"
+    found = F.regexp_extract_all(F.concat(F.lit(fmt.field_sep), record), F.lit(f"{sep}(?:{quoted}|[^{sep}]*+)"), F.lit(0))
+    return F.transform(found, lambda f: F.substring(f, len(fmt.field_sep) + 1, 2_147_483_647))
+
+
+def _plain(field: Column, fmt: DelimitedFormat) -> Column:
+    field = F.trim(field) if fmt.trim else field
+    return _unquote(field, fmt.quote) if fmt.quote else field
+
+
+def field_texts(record: Column, fmt: DelimitedFormat) -> Column:
+    """All fields of a record as texts, trimmed and unquoted as the format says."""
+    return F.transform(_parts(record, fmt), lambda f: _plain(f, fmt))
+
+
 def split_fields(record: Column, fmt: DelimitedFormat, n_fields: int) -> list[Column]:
     """The first ``n_fields`` fields of a record (NULL where the record is shorter)."""
     if fmt.field_sep is None:
         fields = [record] + [F.lit(None).cast("string")] * (n_fields - 1)
         return fields[:n_fields]
-    sep = re.escape(fmt.field_sep)
-    if fmt.quote:
-        q = re.escape(fmt.quote)
-        # One pass over the record: each match is a separator and its field.  Only a quote that
-        # opens a field and closes it before the next separator protects separators.
-        quoted = f"{q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={sep}|\\z)"
-        found = F.regexp_extract_all(F.concat(F.lit(fmt.field_sep), record), F.lit(f"{sep}(?:{quoted}|[^{sep}]*+)"), F.lit(0))
-        arr = F.transform(found, lambda f: F.substring(f, len(fmt.field_sep) + 1, 2_147_483_647))
-    else:
-        arr = F.split(record, sep, -1)
-    out = []
-    for i in range(n_fields):
-        f = F.get(arr, i)
-        if fmt.trim:
-            f = F.trim(f)
-        if fmt.quote:
-            f = _unquote(f, fmt.quote)
-        out.append(f)
-    return out
+    parts = _parts(record, fmt)
+    return [_plain(F.get(parts, i), fmt) for i in range(n_fields)]
 
 
 def field_count(record: Column, fmt: DelimitedFormat) -> Column:
