@@ -31,6 +31,9 @@ LEXICON_WORDS = 400
 #: Texts whose words are held and labelled together.
 TEXTS_AT_ONCE = 200
 UNDETERMINED = "und"
+#: A text of so many words fits no learned language when less than this share of them are frequent words of one.
+#: Held-out texts of that length have 0.016 at least, menus and lists of names included; most have a half.
+JUDGED_WORDS, LEAST_FREQUENT = 50, 0.01
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -219,11 +222,13 @@ def fit_sample(labelled: DataFrame, id_col: str, text_col: str, language_col: st
     return fit([t for t, _ in sample], [lang for _, lang in sample])
 
 
-def identify(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
+def identify(docs: DataFrame, text_col: str, model: LanguageModel, fits: bool = False) -> Column:
     """The language of every text with its share of the words: struct<lang_pred string, score double>.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0.  With ``fits`` a third field tells whether the
+    text is in one of the learned languages at all; short texts get the benefit of the doubt.
     """
+    columns = ["lang_pred", "score"] + ["fits"] * fits
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -235,10 +240,11 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel) -> Column:
                 for own, chance in zip(part, model.label(part)):
                     if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
                         share = chance.mean(axis=0)
-                        rows.append((model.languages[int(share.argmax())], min(1.0, float(share.max()))))
+                        foreign = fits and len(own) >= JUDGED_WORDS and sum(w in model.lexicon for w in own) < LEAST_FREQUENT * len(own)
+                        rows.append((model.languages[int(share.argmax())], min(1.0, float(share.max())), not foreign))
                     else:
-                        rows.append((UNDETERMINED, 0.0))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+                        rows.append((UNDETERMINED, 0.0, False))
+            yield pd.DataFrame([r[:len(columns)] for r in rows], columns=columns)
         model.scores.clear()  # Python workers outlive their task
 
-    return F.pandas_udf(label, "lang_pred string, score double")(docs[text_col].cast("string"))
+    return F.pandas_udf(label, "lang_pred string, score double" + ", fits boolean" * fits)(docs[text_col].cast("string"))
