@@ -16,10 +16,16 @@ from sluice.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that have a language; those without a letter go.  A low score alone rejects nothing."""
+    """Keep documents in one of the languages learned from the labelled ones; those without a letter go as well.
+
+    A low score rejects nothing, as clean texts that mix languages have one.  Without any label there is
+    nothing to judge by, and only documents without a letter go.
+    """
     model = language_crf.fit_sample(docs, "doc_id", "text", "lang")
-    found = language_crf.identify(docs, "text", model)
-    return docs.withColumn("_found", found).where(F.col("_found.lang_pred") != language_crf.UNDETERMINED).drop("_found")
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = language_crf.identify(docs, "text", model, fits=True)
+    return docs.withColumn("_found", found).where(F.col("_found.fits")).drop("_found")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
