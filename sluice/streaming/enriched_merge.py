@@ -12,6 +12,10 @@ own segment and compares only with earlier ones, so replays never duplicate or
 lose rows.  Segments are partitioned by the UTC event date and the comparison reads
 only the dates present in the batch, so each batch scans a bounded slice of
 the target instead of all of it.
+
+Small segments add up, so :func:`compact` merges them into one large one from time to time.  Readers
+change over once it is complete; those that started earlier go on with the old segments, which stay
+where they are.
 """
 
 from __future__ import annotations
@@ -32,13 +36,14 @@ def _segment(root: str, batch_id: int) -> str:
 
 
 def committed_segments(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    out = []
+    """The newest compacted segment, if any, and the segments of all batches after it."""
+    compacted, batches = [], []
     for name in list_dir(spark, root):
-        if name.startswith("batch=") and name[6:].isdigit():
-            n = int(name[6:])
-            if (before is None or n < before) and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                out.append(f"{root}/{name}")
-    return out
+        number = name.removeprefix("batch=").removesuffix("c")
+        if name.startswith("batch=") and number.isdigit() and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            (compacted if name.endswith("c") else batches).append(int(number))
+    last = max(compacted, default=-1)
+    return [f"{_segment(root, last)}c"] * (last >= 0) + [_segment(root, n) for n in sorted(batches) if n > last and (before is None or n < before)]
 
 
 SEGMENT_SCHEMA = ("ip_address string, gamer_name string, game_event_name string, "
@@ -58,9 +63,37 @@ def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     An event that a later batch delivers with an earlier arrival stands in both segments; the
     earliest arrival counts, so the table doesn't depend on how files were dealt to batches.
     """
-    segs = committed_segments(spark, root)
-    rows = _read_segments(spark, root, segs) if segs else spark.createDataFrame([], SEGMENT_SCHEMA)
-    return first_arrivals(rows).select(*ENRICHED_COLUMNS)
+    return _first_rows(spark, root, committed_segments(spark, root)).select(*ENRICHED_COLUMNS)
+
+
+def _first_rows(spark: SparkSession, root: str, segments: list[str]) -> DataFrame:
+    """Rows of the segments, each event once.  Compacted dates that no later batch touches are read as they are."""
+    if not segments:
+        return spark.createDataFrame([], SEGMENT_SCHEMA)
+    columns = [*ENRICHED_COLUMNS, *ARRIVAL, "event_date"]
+    if not segments[0].endswith("c"):
+        return first_arrivals(_read_segments(spark, root, segments)).select(*columns)
+    settled = _read_segments(spark, root, segments[:1]).select(*columns)
+    if len(segments) == 1:
+        return settled
+    later = _read_segments(spark, root, segments[1:]).select(*columns)
+    touched = F.col("event_date").isin([r[0] for r in later.select("event_date").distinct().collect()])  # as many as dates
+    return settled.where(~touched).union(first_arrivals(settled.where(touched).union(later)).select(*columns))
+
+
+def compact(spark: SparkSession, root: str) -> bool:
+    """Merge all segments into one with few files per event date; returns whether there was anything to merge.
+
+    Merges may go on meanwhile: batches after the last one seen here stay segments of their own.  A run
+    that is cut off leaves a folder that no reader looks at, and the next run replaces it.
+    """
+    segments = committed_segments(spark, root)
+    if len(segments) < 2:
+        return False
+    last = segments[-1].rsplit("=", 1)[1]
+    (_first_rows(spark, root, segments).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
+     .parquet(f"{_segment(root, int(last))}c"))
+    return True
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
@@ -106,7 +139,20 @@ def start_merge(spark: SparkSession, typed_dir: str, root: str, checkpoint_dir:
     return writer.start()
 
 
-def pending_files(spark: SparkSession, landing_listing: DataFrame, typed_dir: str) -> DataFrame:
-    """Landed log files that the typed table does not hold yet (the load's backlog)."""
-    loaded = spark.read.parquet(typed_dir).select("log_file_name").distinct()
-    return landing_listing.join(loaded, "log_file_name", "left_anti")
+def unmerged(spark: SparkSession, typed_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Rows of the typed log table that the merge has yet to consume.  Looking changes nothing.
+
+    The merge's own checkpoint tells which files its last completed batch reached, so only the files after it are read.
+    """
+    table = spark.read.parquet(typed_dir)
+    done = max((int(n) for n in list_dir(spark, f"{checkpoint_dir}/commits") if n.isdigit()), default=None)
+    if done is None:
+        return table
+    name = lambda path: F.substring_index(path, "/", -1)  # unique, as Spark names them
+    reached = spark.read.text(f"{checkpoint_dir}/offsets/{done}").select(F.get_json_object("value", "$.logOffset").cast("long").alias("offset"))
+    offset = reached.agg(F.max("offset")).first()[0]
+    entries = spark.read.text(f"{checkpoint_dir}/sources/0").select(F.from_json("value", "path string, batchId long").alias("e"))
+    consumed = entries.where(F.col("e.batchId") <= offset).select(name(F.col("e.path")).alias("name"))
+    files = spark.createDataFrame([(f,) for f in table.inputFiles()], "path string").withColumn("name", name(F.col("path")))
+    pending = [r[0] for r in files.join(consumed, "name", "left_anti").select("path").collect()]
+    return spark.read.schema(table.schema).parquet(*pending) if pending else table.limit(0)

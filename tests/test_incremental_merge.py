@@ -10,7 +10,7 @@ from sluice.functions.timefn import parse_iso_ntz
 from sluice.operators.table_store import StoredTable
 from sluice.plans.trails import trails_and_boundaries
 from sluice.sources.staged import DelimitedFormat, split_fields
-from sluice.streaming.enriched_merge import merge_batch, read_enriched
+from sluice.streaming.enriched_merge import committed_segments, compact, merge_batch, read_enriched
 
 TYPED = ("landed_ts timestamp, log_file_name string, log_file_row_id bigint, datetime_iso8601 timestamp_ntz, "
          "user_event string, user_login string, ip_address string")
@@ -75,3 +75,24 @@ def test_features_without_geometry_are_no_trails(spark, tmp_path):
     spark.createDataFrame([], "sequence_1 bigint, sequence_2 bigint, trail_name string, latitude double, longitude double, elevation double"
                           ).write.parquet(f"{tmp_path}/trail_points.parquet")
     assert [r["feature_name"] for r in trails_and_boundaries(spark, str(tmp_path)).collect()] == ["line"]
+
+
+def test_compaction_changes_no_row_and_merges_go_on(spark, tmp_path):
+    at = lambda h, day=1: dt.datetime(2025, 3, day, h)
+    batches = [[(at(9), "b.json", 1, at(1), "login", "ann", "10.0.1.7"), (at(9), "b.json", 2, at(1), "login", None, "10.0.0.7")],
+               [(at(9, 2), "c.json", 1, at(1, 2), "login", "bob", "10.0.0.7")],
+               [(at(5), "a.json", 1, at(1), "login", "ann", "10.0.0.7")],  # arrives late, but landed first
+               [(at(9, 3), "d.json", 1, at(1, 2), "login", "bob", "10.0.1.7"), (at(9, 3), "d.json", 2, at(1, 3), "login", "cat", "10.0.0.7")]]
+    rows = lambda df: sorted((r["gamer_name"] or "", r["city"]) for r in df.collect())
+    plain, root = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    for number, batch in enumerate(batches):
+        for path in (plain, root):
+            merge_batch(spark, spark.createDataFrame(batch, TYPED), number, path, *_lookups(spark))
+        if number == 1:
+            reader, before = read_enriched(spark, root), rows(read_enriched(spark, root))
+            assert compact(spark, root) and not compact(spark, root)
+            merge_batch(spark, spark.createDataFrame(batch, TYPED), number, root, *_lookups(spark))  # a replay of what is compacted
+        assert rows(read_enriched(spark, root)) == rows(read_enriched(spark, plain))
+    assert rows(reader) == before
+    assert compact(spark, root) and len(committed_segments(spark, root)) == 1
+    assert rows(read_enriched(spark, root)) == rows(read_enriched(spark, plain)) == [("", "Old Town"), ("ann", "Old Town"), ("bob", "Old Town"), ("cat", "Old Town")]
