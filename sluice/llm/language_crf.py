@@ -31,9 +31,9 @@ LEXICON_WORDS = 400
 #: Texts whose words are held and labelled together.
 TEXTS_AT_ONCE = 200
 UNDETERMINED = "und"
-#: A text of so many words fits no learned language when less than this share of them are frequent words of one.
-#: Held-out texts of that length have 0.016 at least, menus and lists of names included; most have a half.
-JUDGED_WORDS, LEAST_FREQUENT = 50, 0.01
+#: A text of so many different words fits no learned language when less than this share of its words are frequent ones of a language.
+#: About half of the words of held-out prose are; short menus, lists of names and repeated lines may hold none, and stay.
+JUDGED_WORDS, LEAST_FREQUENT = 100, 0.01
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -240,7 +240,7 @@ def identify(docs: DataFrame, text_col: str, model: LanguageModel, fits: bool =
                 for own, chance in zip(part, model.label(part)):
                     if len(own) and model.languages and any(c.isalpha() for w in own for c in w):
                         share = chance.mean(axis=0)
-                        foreign = fits and len(own) >= JUDGED_WORDS and sum(w in model.lexicon for w in own) < LEAST_FREQUENT * len(own)
+                        foreign = fits and len(set(own)) >= JUDGED_WORDS and sum(w in model.lexicon for w in own) < LEAST_FREQUENT * len(own)
                         rows.append((model.languages[int(share.argmax())], min(1.0, float(share.max())), not foreign))
                     else:
                         rows.append((UNDETERMINED, 0.0, False))

@@ -17,7 +17,7 @@ def tables(spark, data_root, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("tables"))
     random.seed(3)
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text", "lang", "source", F.col("n_chars").cast("long").alias("n_chars"))
-    foreign = " ".join("".join(random.choices("bdgjkqxz", k=6)) for _ in range(80))
+    foreign = " ".join("".join(random.choices("bdgjkqxz", k=6)) for _ in range(180))
     item = " ".join(f"question{i}" for i in range(40))
     made = [(9_001, foreign, None), (9_002, "12 !?", None), (9_003, None, None), (9_004, "The words of " + item, "en"),
             (9_005, 'It has password = "Tr0ub4dor&3x!" in the text of it', "en")]  # no real password
