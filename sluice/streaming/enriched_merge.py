@@ -98,7 +98,10 @@ def compact(spark: SparkSession, root: str) -> bool:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                 ip_locations: DataFrame, time_of_day: DataFrame) -> None:
-    """Enrich one micro-batch and commit its unseen events as segment ``batch_id``."""
+    """Enrich one micro-batch and commit its unseen events as segment ``batch_id``, unless a compacted segment holds them already."""
+    done = committed_segments(spark, root)[:1]
+    if done and done[0].endswith("c") and int(done[0].rsplit("=", 1)[1].removesuffix("c")) >= batch_id:
+        return
     enriched = enrich(spark, batch, ip_locations, time_of_day, keep=ARRIVAL)
     firsts = first_arrivals(enriched).withColumn("event_date", F.to_date("game_event_utc")).cache()
     try:
