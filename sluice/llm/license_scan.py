@@ -96,12 +96,15 @@ def _windows(orders: Column, count: Column, step: int) -> Column:
         i.alias("at"), F.transform(orders, lambda own: F.array_min(F.slice(own, i + 1, PER_WINDOW))).alias("bands")))
 
 
-def _scanned(text: Column, step: int) -> Column:
-    """One row per text: its words, its shingles and its windows."""
-    shingled = _bound(_word_hashes(text), lambda words: F.struct(F.size(words).alias("n"), _shingles(words).alias("shingles")))
-    return F.inline(F.array(_bound(shingled, lambda s: F.struct(
-        s["n"].alias("n"), s["shingles"].alias("shingles"),
-        _bound(_orders(s["shingles"]), lambda orders: _windows(orders, F.size(s["shingles"]), step)).alias("windows")))))
+def _shingled(text: Column) -> Column:
+    """One row per text: its number of words and its shingles."""
+    return F.inline(F.array(_bound(_word_hashes(text), lambda words: F.struct(F.size(words).alias("n"), _shingles(words).alias("shingles")))))
+
+
+def _scanned(rows: DataFrame, step: int) -> DataFrame:
+    """Add the windows of each row's shingles."""
+    windows = _bound(_orders(F.col("shingles")), lambda orders: _windows(orders, F.size("shingles"), step))
+    return rows.where(F.size("shingles") > 0).withColumn("windows", windows)
 
 
 def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[str, str | list[str]] | None = None,
@@ -116,15 +119,17 @@ def find_licenses(docs: DataFrame, id_col: str, text_col: str, templates: dict[s
     spark = docs.sparkSession
     notices = [(name, text) for name, texts in (templates or TEMPLATES).items() for text in ([texts] if isinstance(texts, str) else texts)]
     given = spark.createDataFrame(notices, "license string, text string")
-    index = (given.select("license", _scanned(F.col("text"), 1)).where(F.size("shingles") > 0)
+    index = (_scanned(given.select("license", _shingled(F.col("text"))), 1)
              .select("license", "n", "shingles", F.explode("windows").alias("window"))
              .select("license", "n", "shingles", F.posexplode("window.bands").alias("band", "key")).distinct())
     keys: list[set[int]] = [set() for _ in range(BANDS)]
     for row in index.select("band", "key").distinct().collect():  # as large as the templates
         keys[row["band"]].add(row["key"])
 
-    windows = (docs.select(docs[id_col].alias("doc_id"), _scanned(docs[text_col], STEP)).where(F.size("shingles") > 0)
-               .select("doc_id", F.col("shingles").alias("text"), F.inline("windows")))
+    # Equal MinHash values come from a shingle in common, so texts without any of the templates' shingles need no windows.
+    known = [r[0] for r in index.select(F.explode("shingles")).distinct().collect()]
+    texts = docs.select(docs[id_col].alias("doc_id"), _shingled(docs[text_col])).where(F.arrays_overlap("shingles", F.lit(known).cast("array<long>")))
+    windows = _scanned(texts, STEP).select("doc_id", F.col("shingles").alias("text"), F.inline("windows"))
     meets = F.lit(False)
     for band in range(BANDS):
         meets = meets | F.get("bands", F.lit(band)).isin(keys[band])
