@@ -31,3 +31,8 @@ def ip_to_int(text: Column) -> Column:
 def ip_join_key(ip_int: Column, bits: int = 16) -> Column:
     """Coarse bucket of an integer address: the address shifted right by ``bits``."""
     return F.shiftright(ip_int, bits)
+
+
+def int_to_ip(ip_int: Column) -> Column:
+    """Dotted text of an integer address."""
+    return F.concat_ws(".", *[F.shiftright(ip_int, bits).bitwiseAND(F.lit(255)).cast("string") for bits in (24, 16, 8, 0)])

@@ -55,3 +55,33 @@ def daily_fruit_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Portions ordered per day of every listed fruit and of every other word."""
     names = fruit_options(read_table(spark, sf_dir, "stage_files")).select(F.col("fruit_name").alias("name"))
     return fruit_demand(read_table(spark, sf_dir, "smoothie_orders"), names)
+
+
+def combinations(orders: DataFrame, names: DataFrame) -> DataFrame:
+    """Every two or three fruits ordered together: fruits, baskets, share of all baskets, and lift.
+
+    A basket is an order that names a fruit; equal orders count once.  Lift compares the share with what
+    chance would give fruits that are ordered independently.  Orders shrink to one row per different set
+    of fruits before sets are taken apart.
+    """
+    counted = orders.distinct().groupBy(F.col("ingredients").alias("text")).agg(F.count(F.lit(1)).alias("baskets"))
+    named = listed_items(orders.select(F.col("ingredients").alias("text")), names).where("listed")
+    sets = named.groupBy("text").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    baskets = counted.join(sets, "text").groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    total = baskets.agg(F.sum("baskets").alias("total"))  # one row
+    after = lambda item: F.filter("items", lambda other: other > F.col(item))
+    pairs = (baskets.withColumn("a", F.explode("items")).withColumn("items", after("a"))
+             .withColumn("b", F.explode("items")).withColumn("items", after("b")))
+    together = F.concat(F.array(F.array("a", "b")), F.transform("items", lambda c: F.array(F.col("a"), F.col("b"), c)))
+    joint = pairs.select("baskets", F.explode(together).alias("items")).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    single = baskets.select("baskets", F.explode("items").alias("item")).groupBy("item").agg(F.sum("baskets").alias("alone"))
+    shares = (joint.withColumn("item", F.explode("items")).join(single, "item").join(F.broadcast(total))
+              .groupBy("items", "baskets", "total").agg(F.product(F.col("alone") / F.col("total")).alias("chance")))
+    share = F.col("baskets") / F.col("total")
+    return shares.select(F.array_join("items", " + ").alias("fruits"), "baskets", share.alias("share"), (share / F.col("chance")).alias("lift"))
+
+
+def fruit_combinations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which fruits are ordered together more often than chance."""
+    names = fruit_options(read_table(spark, sf_dir, "stage_files")).select(F.col("fruit_name").alias("name"))
+    return combinations(read_table(spark, sf_dir, "smoothie_orders"), names)

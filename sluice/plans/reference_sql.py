@@ -9,10 +9,10 @@ from __future__ import annotations
 
 def by_query() -> dict[str, str]:
     """Query name to its reference SQL."""
-    from . import (catalog, game_logs, gamer_analytics, log_tables, orders, places, rejects, retention,
+    from . import (catalog, game_logs, gamer_analytics, ip_lookup, log_tables, orders, places, rejects, retention,
                    shared, trails, tweets, ways)
     out: dict[str, str] = {}
-    for mod in (catalog, game_logs, orders, places, rejects, shared, trails, tweets, ways):
+    for mod in (catalog, game_logs, ip_lookup, orders, places, rejects, shared, trails, tweets, ways):
         out.update(getattr(mod, "REFERENCE_SQL", {}))
     out.update(gamer_analytics.reference_sql())
     out.update(log_tables.reference_sql())
