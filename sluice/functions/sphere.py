@@ -138,25 +138,16 @@ def distances_to_many(lng1, lat1, others, block: int = 4_000_000) -> list[float
     return out
 
 
-def line_distance_batch(lng1, lat1, lng2, lat2):
-    """Row-wise :func:`line_distance` over Arrow batches (pandas Series in, Series out).
-
-    Rows sharing their first geography (the usual case) are measured together.
-    """
-    import pandas as pd
-    out = [None] * len(lng1)
-    groups: dict = {}
-    for i, (a, b, c, d) in enumerate(zip(lng1, lat1, lng2, lat2)):
-        if a is None or c is None:
-            continue
-        key = tuple(np.asarray(x, dtype=float).tobytes() for x in a) + (b"|",) + tuple(
-            np.asarray(x, dtype=float).tobytes() for x in b)
-        groups.setdefault(key, (a, b, []))[2].append((i, c, d))
-    for a, b, rows in groups.values():
-        dists = distances_to_many(a, b, [(c, d) for _, c, d in rows])
-        for (i, _, _), v in zip(rows, dists):
-            out[i] = v
-    return pd.Series(out, dtype="float64")
+def distances_from_line(lng1, lat1):
+    """A function over Arrow batches: the distance from one geography to each of a batch, None where either is missing."""
+    def measure(lng2, lat2):
+        import pandas as pd
+        given = [i for i, lng in enumerate(lng2) if lng is not None and lng1 is not None]
+        out = pd.Series([None] * len(lng2), dtype="float64")
+        for i, distance in zip(given, distances_to_many(lng1, lat1, [(lng2[i], lat2[i]) for i in given])):
+            out[i] = distance
+        return out
+    return measure
 
 
 def _ship_by_value():

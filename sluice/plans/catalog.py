@@ -9,6 +9,9 @@ from ..tables import read_table
 from .staged_loads import (STAGE_URL, directory_listing, product_lines,
                            sweatband_coordination, sweatsuit_sizes)
 
+#: The longest size list that is copied to every executor.
+BROADCAST_BYTES = 8_000_000
+
 UPSELL_FALLBACK = "Consider: White, Black or Grey Sweat Accessories"
 
 
@@ -27,10 +30,14 @@ def sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sweatsuit_sizes(read_table(spark, sf_dir, "stage_files")).select("sizes_available").distinct()
 
 
-def size_list(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row: every distinct size sorted as text and joined by ' | '."""
-    return sizes(spark, sf_dir).agg(
-        F.array_join(F.array_sort(F.collect_list("sizes_available")), " | ").alias("size_list"))
+def with_size_list(prods: DataFrame, available: DataFrame) -> DataFrame:
+    """Every product with ``size_list``: the distinct sizes sorted as text and joined by ' | '.
+
+    The list is one row.  It is broadcast only if its measured length allows.
+    """
+    length = available.agg(F.sum(F.octet_length("sizes_available") + 3)).first()[0] or 0
+    text = available.agg(F.array_join(F.array_sort(F.collect_list("sizes_available")), " | ").alias("size_list"))
+    return prods.join(F.broadcast(text) if length <= BROADCAST_BYTES else text.hint("shuffle_replicate_nl"))
 
 
 def product_list(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +57,7 @@ def catalog_for_website(spark: SparkSession, sf_dir: str) -> DataFrame:
     coord = sweatband_coordination(stage).select("product_code", "has_matching_sweatsuit").distinct()
     lines = (product_lines(stage)
              .select("product_code", "headband_description", "wristband_description").distinct())
-    prods = products(spark, sf_dir).join(F.broadcast(size_list(spark, sf_dir)), how="inner")
+    prods = with_size_list(products(spark, sf_dir), sizes(spark, sf_dir))
     joined = (prods
               .join(upsell, prods["color_or_style"] == upsell["sweatsuit_color_or_style"], "left")
               .join(coord, coord["product_code"] == upsell["upsell_product_code"], "left")

@@ -9,10 +9,10 @@ from ..functions.timefn import utc_instant
 from ..operators.merge import merge_update, unmatched
 from ..operators.table_store import StoredTable
 from ..session import job_dir
-from ..sources.logs import TYPED_LOG_SCHEMA, current_shape_view, typed_log_rows
+from ..sources.logs import TYPED_LOG_SCHEMA, current_shape_view, typed_fields, typed_log_rows
 from ..tables import read_spread, read_table
-from .game_logs import ENRICHED_COLUMNS, MERGE_KEY, enriched_from_records
-from .gamer_analytics import final_enriched
+from .game_logs import ENRICHED_COLUMNS, MERGE_KEY, enrich, enriched_from_records
+from .gamer_analytics import ARRIVAL, first_arrivals
 
 
 def load_new_files(records: DataFrame, table: StoredTable) -> DataFrame:
@@ -138,34 +138,29 @@ def log_backlog_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backlog(records, utc_instant(2025, 4, 1), utc_instant(2025, 4, 8))
 
 
-def reconcile_counts(stages: list[tuple[str, DataFrame]], files: DataFrame,
-                     per_file: int = 10) -> DataFrame:
-    """Row counts of pipeline stages against ``per_file`` records per landed file.
+def reconcile_counts(feed: DataFrame, enriched: DataFrame, per_file: int = 10) -> DataFrame:
+    """Row counts of the pipeline's stages against ``per_file`` records per landed file.
 
-    All counts come from one aggregate per stage, stacked into one small result.
+    ``feed`` has the ``log_file_name`` and ``ip_address`` of every record and is read once for all of its counts.
     """
-    spark = files.sparkSession
-    n_files = files.select("log_file_name").distinct().agg(F.count(F.lit(1)).alias("found"))
-    parts = [n_files.select(F.lit("files").alias("stage"), "found")]
-    for name, df in stages:
-        parts.append(df.agg(F.count(F.lit(1)).alias("found")).select(F.lit(name).alias("stage"), "found"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    expected = n_files.select((F.col("found") * per_file).alias("expected"))
-    # ``expected`` is a single row.
-    out = found.join(F.broadcast(expected), how="inner")
-    exp = F.when(F.col("stage") != "files", F.col("expected"))
-    return out.select("stage", F.col("found").cast("bigint").alias("found"),
-                      exp.cast("bigint").alias("expected"),
-                      F.when(exp.isNotNull(), F.col("found") == exp).alias("matches"))
+    files = feed.groupBy("log_file_name").agg(F.count(F.lit(1)).alias("raw"), F.count("ip_address").alias("view"))
+    counts = files.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("raw"), F.lit(0)).alias("raw"),
+                       F.coalesce(F.sum("view"), F.lit(0)).alias("view"))
+    both = counts.join(F.broadcast(enriched.agg(F.count(F.lit(1)).alias("enriched"))))  # one row each
+    expected = F.col("files") * per_file
+    stage = lambda name, found, aim: F.struct(F.lit(name).alias("stage"), F.col(found).alias("found"), aim.cast("bigint").alias("expected"))
+    rows = both.select(F.inline(F.array(stage("files", "files", F.lit(None)), stage("raw_records", "raw", expected),
+                                        stage("view_records", "view", expected), stage("enriched_records", "enriched", expected))))
+    return rows.withColumn("matches", F.col("found") == F.col("expected"))
 
 
 def reconcile_pipeline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    records = read_spread(spark, sf_dir, "game_log_records")
-    return reconcile_counts([("raw_records", records),
-                             ("view_records", current_shape_view(records)),
-                             ("enriched_records", final_enriched(spark, sf_dir))], records)
+    """Parse the feed once into a typed table, and count every stage from that."""
+    typed = StoredTable(spark, job_dir(spark, "typed_logs"))
+    typed.write(typed_fields(read_spread(spark, sf_dir, "game_log_records"), keep=ARRIVAL))
+    located = enrich(spark, typed.read(), read_table(spark, sf_dir, "ip_locations"),
+                     read_table(spark, sf_dir, "time_of_day_lu"), keep=ARRIVAL)
+    return reconcile_counts(typed.read(), first_arrivals(located))
 
 
 BACKLOG_SQL = """

@@ -75,7 +75,9 @@ def append_orders_with_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     orders = _orders(spark, sf_dir)
     requests = orders.where(F.col("ingredients").isNotNull()).select("name_on_order", "ingredients")
     first = next_sequence_start(orders, "order_uid", 1001)
-    keyed = dense_keys(requests, ["name_on_order", "ingredients"], "order_uid", first)
+    # The row number spreads equal requests over many tasks.
+    numbered = requests.withColumn("row", F.monotonically_increasing_id())
+    keyed = dense_keys(numbered, ["name_on_order", "ingredients", "row"], "order_uid", first)
     return insert_rows(orders, keyed, defaults={
         "order_filled": F.lit(False),
         "order_ts": F.localtimestamp(),

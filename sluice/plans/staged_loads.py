@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.table_store import StoredTable
 from ..session import job_dir
 from ..sources.staged import (DelimitedFormat, directory_listing, field_count,
-                              files_in, load_delimited, records)
+                              files_in, load_delimited, record_texts, records, split_fields)
 from ..tables import read_table
 
 # Named file formats of the staged folders.
@@ -158,29 +158,21 @@ def stage_directory_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return directory_listing(_stage(spark, sf_dir), STAGE_URL)
 
 
-def delimited_stage(stage: DataFrame) -> DataFrame:
-    """The stage rows of the delimited folders, kept in memory (spilling to disk) for reuse.
+def _by_format(stage: DataFrame, measures) -> DataFrame:
+    """One row per file and declared folder that it lies in, with the columns that ``measures`` makes of its records.
 
-    Jobs that apply every format read the stage once through this instead of once
-    per format; lost blocks are recomputed from the scan.
+    Each file is split only in the format of its own folder, so one pass over the stage serves all formats.
     """
-    from pyspark import StorageLevel
-    folders = "|".join(["countries", "currencies", "fruit", "plant_heights", "soil_types",
-                        "plant_soil", "sizes", "product_line", "coordination"])
-    return (stage.where(F.col("relative_path").rlike(f"/({folders})/"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    found = [F.when(F.col("relative_path").contains(f"/{folder}/"),
+                    F.struct(F.lit(folder).alias("folder"), *measures(record_texts(F.col("content"), fmt), fmt, n)))
+             for folder, fmt, n in DECLARED_FIELDS]
+    return stage.select("relative_path", F.inline(F.array_compact(F.array(*found)))).where("records > 0")
 
 
 def records_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows each delimited load gives per file, for files that give at least one row."""
-    stage = delimited_stage(_stage(spark, sf_dir))
-    loads = [countries, currencies, fruit_options, plant_heights, soil_types, plant_soil,
-             sweatsuit_sizes, product_lines, sweatband_coordination]
-    stacked = None
-    for load in loads:
-        part = load(stage).select("relative_path")
-        stacked = part if stacked is None else stacked.unionAll(part)
-    return stacked.groupBy("relative_path").agg(F.count(F.lit(1)).alias("records"))
+    counted = _by_format(_stage(spark, sf_dir), lambda texts, fmt, n: [F.size(texts).alias("records")])
+    return counted.groupBy("relative_path").agg(F.sum("records").alias("records"))
 
 
 class BadRecords(RuntimeError):
@@ -261,18 +253,11 @@ def stage_format_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     Quoted separators do not count as field separators.  Run before a strict
     load to see which files would abort it.
     """
-    from ..sources.staged import split_fields
-    stage = delimited_stage(_stage(spark, sf_dir))
-    parts = []
-    for folder, fmt, n in DECLARED_FIELDS:
-        recs = records(files_in(stage, folder), fmt)
-        fields = split_fields(F.col("record"), fmt, n + 1)
-        wrong = fields[n - 1].isNull() | fields[n].isNotNull()
-        parts.append(recs.select("relative_path", F.lit(folder).alias("folder"),
-                                 wrong.alias("_wrong")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionAll(p)
-    return (stacked.groupBy("relative_path", "folder")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(F.col("_wrong"), True)).alias("bad_records")))
+    def measures(texts, fmt, n):
+        def misfit(text):
+            fields = split_fields(text, fmt, n + 1)
+            return fields[n - 1].isNull() | fields[n].isNotNull()
+        return [F.size(texts).alias("records"), F.size(F.filter(texts, misfit)).alias("bad_records")]
+
+    return (_by_format(_stage(spark, sf_dir), measures).groupBy("relative_path", "folder")
+            .agg(F.sum("records").alias("records"), F.sum("bad_records").alias("bad_records")))

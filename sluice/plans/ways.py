@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ..functions import geo
-from ..functions.sphere import line_distance_batch
+from ..functions.sphere import distances_from_line
 from ..tables import read_table, spread
 
 
@@ -32,23 +32,19 @@ def _lats(g: Column) -> Column:
     return F.transform(g, lambda part: F.transform(part, lambda v: v.getField("lat")))
 
 
-_line_distance = F.pandas_udf(line_distance_batch, DoubleType())
-
-
 def distances_from(ways: DataFrame, chosen: DataFrame) -> DataFrame:
     """Least great-circle distance from the single way in ``chosen`` to every other way.
 
-    The chosen way enters as scalar subqueries (one row, evaluated once), so no
-    join is planned; the segment geometry runs in Arrow batches on the executors
-    holding the other ways.
+    The chosen way is one row.  It goes to each Python worker once, with the function that measures
+    the other ways in Arrow batches where they lie.
     """
-    id_1 = chosen.select("way_id").scalar()
-    lngs_1 = chosen.select(_lngs(F.col("geo"))).scalar()
-    lats_1 = chosen.select(_lats(F.col("geo"))).scalar()
-    others = ways.where(F.col("way_id") != id_1)
-    return others.select(id_1.alias("id_1"), F.col("way_id").alias("id_2"),
-                         _line_distance(lngs_1, lats_1,
-                                        _lngs(F.col("geo")), _lats(F.col("geo"))).alias("distance"))
+    line = chosen.select("way_id", _lngs(F.col("geo")).alias("lngs"), _lats(F.col("geo")).alias("lats")).first()
+    if line is None:
+        return ways.limit(0).select(F.col("way_id").alias("id_1"), F.col("way_id").alias("id_2"), F.lit(None).cast("double").alias("distance"))
+    distance = F.pandas_udf(distances_from_line(line["lngs"], line["lats"]), DoubleType())
+    return ways.where(F.col("way_id") != line["way_id"]).select(
+        F.lit(line["way_id"]).cast("bigint").alias("id_1"), F.col("way_id").alias("id_2"),
+        distance(_lngs(F.col("geo")), _lats(F.col("geo"))).alias("distance"))
 
 
 def way_distances_from_first(spark: SparkSession, sf_dir: str) -> DataFrame:

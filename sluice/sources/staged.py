@@ -64,6 +64,18 @@ def records(files: DataFrame, fmt: DelimitedFormat) -> DataFrame:
     return out
 
 
+def record_texts(content: Column, fmt: DelimitedFormat) -> Column:
+    """The records that :func:`records` gives for one file, as an array of texts."""
+    parts = F.split(F.coalesce(content, F.lit("")), re.escape(fmt.record_sep), -1)
+    ended = F.element_at(parts, -1) == ""  # the text after a trailing separator is not a record
+    kept = F.slice(parts, fmt.skip_header + 1, F.greatest(F.size(parts) - ended.cast("int") - fmt.skip_header, F.lit(0)))
+    if fmt.strip_line_breaks:
+        kept = F.transform(kept, lambda r: F.regexp_replace(r, "[\r\n]", ""))
+    if fmt.trim:
+        kept = F.transform(kept, F.trim)
+    return F.filter(kept, lambda r: r != "") if fmt.drop_empty else kept
+
+
 def _unquote(field: Column, quote: str) -> Column:
     q = re.escape(quote)
     inner = F.regexp_extract(field, f"(?s)^{q}(.*){q}\\z", 1)
