@@ -85,3 +85,12 @@ def test_fruit_search_terms(spark, folder):
     rows = [(r["relative_path"], r["fruit_id"], r["fruit_name"], fixes.get(r["fruit_name"], r["fruit_name"]))
             for r in fruit]
     assert_same_rows(staged_loads.fruit_search_terms(spark, folder), rows)
+
+
+def test_long_size_list_is_not_broadcast(spark, monkeypatch):
+    prods, sizes = spark.range(3), spark.createDataFrame([("XL",), ("M",)], "sizes_available string")
+    short = catalog.with_size_list(prods, sizes).collect()
+    monkeypatch.setattr(catalog, "BROADCAST_BYTES", 1)
+    assert sorted(catalog.with_size_list(prods, sizes).collect()) == sorted(short)
+    assert {r["size_list"] for r in short} == {"M | XL"} and len(short) == 3
+    assert {r["size_list"] for r in catalog.with_size_list(prods, sizes.limit(0)).collect()} == {""}

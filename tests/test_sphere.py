@@ -69,3 +69,14 @@ def test_batch_form_equals_pairwise():
     got = distances_to_many(a[0], a[1], others, block=7)
     want = [line_distance(a[0], a[1], o[0], o[1]) for o in others]
     assert got == pytest.approx(want, rel=1e-9, abs=1e-6)
+
+
+def test_distances_from_a_chosen_way(spark):
+    from sluice.functions import geo
+    from sluice.plans.ways import distances_from
+    from pyspark.sql import functions as F
+    lines = [(1, "LINESTRING(0 0,0 1)"), (2, "LINESTRING(-1 0.5,1 0.5)"), (3, None), (4, "POINT(0 2)")]
+    ways = spark.createDataFrame(lines, "way_id bigint, wkt string").withColumn("geo", geo.from_wkt(F.col("wkt")))
+    found = {r["id_2"]: r["distance"] for r in distances_from(ways, ways.where("way_id = 1")).collect()}
+    assert found[2] == 0 and found[3] is None and abs(found[4] - 111195.08) < 1 and len(found) == 3
+    assert distances_from(ways.limit(0), ways.limit(0)).count() == 0
