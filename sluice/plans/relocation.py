@@ -9,6 +9,7 @@ readers change to the new state in one step and a run that is cut off changes no
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,12 @@ class LocatedLogs:
     def _manifest(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/manifest")
 
-    def _commit(self, events: DataFrame, locations: DataFrame, kept: list[tuple[int, str]], name: str) -> None:
+    def _commit(self, events: DataFrame, locations: DataFrame, kept: list[tuple[int, str]]) -> None:
         """Write parts and locations, then name them; nothing counts before the manifest is there."""
         part = F.shiftright(ip_to_int(F.col("ip_address")), PART_BITS).cast("int")
-        path = f"{self.root}/{name}"
-        events.select(*ENRICHED_COLUMNS, part.alias("part")).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{path}/events")
-        locations.select(*RANGE).write.mode("overwrite").parquet(f"{path}/locations")
+        path = f"{self.root}/state_{uuid.uuid4().hex}"
+        events.select(*ENRICHED_COLUMNS, part.alias("part")).hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/events")
+        locations.select(*RANGE).write.parquet(f"{path}/locations")
         written = [(r[0], path) for r in self.spark.read.schema(self._schema(events)).parquet(f"{path}/events").select("part").distinct().collect()]
         rows = kept + written + [(-1, path)]  # -1: where the location table lies
         self._manifest.write(self.spark.createDataFrame(rows, "part int, path string").coalesce(1))
@@ -68,7 +69,7 @@ class LocatedLogs:
     def build(self, logs: DataFrame, locations: DataFrame, time_of_day: DataFrame) -> None:
         """Locate all typed ``logs`` from scratch."""
         ranges = usable_ranges(self.spark, locations)
-        self._commit(enrich(self.spark, logs, locations, time_of_day), ranges, [], f"state_{len(self._manifest.segments()):06d}")
+        self._commit(enrich(self.spark, logs, locations, time_of_day), ranges, [])
 
     def read(self, parts: list[int] | None = None) -> DataFrame:
         state = self._state()
@@ -90,5 +91,5 @@ class LocatedLogs:
         stale = self.read(parts).join(moved, "ip_address", "left_anti").select(*ENRICHED_COLUMNS)
         fresh = enrich(self.spark, logs.join(moved, "ip_address", "left_semi"), locations, time_of_day)
         kept = [(part, path) for part, path in state.items() if part >= 0 and part not in parts]
-        self._commit(stale.unionByName(fresh), ranges, kept, f"state_{len(self._manifest.segments()):06d}")
+        self._commit(stale.unionByName(fresh), ranges, kept)
         return len(parts)

@@ -7,9 +7,9 @@ records that offset, and a run with no new files starts no batch.
 Each micro-batch is enriched, reduced to one row per complete event key (the
 earliest arrival by landed time, file and row; rows with a NULL key part are all
 kept), compared with the rows committed by earlier batches, and written as the
-batch's own segment of the enriched table unless an earlier arrival is there already.  A replayed batch rewrites its
-own segment and compares only with earlier ones, so replays never duplicate or
-lose rows.  Segments are partitioned by the UTC event date and the comparison reads
+batch's own segment of the enriched table unless an earlier arrival is there already.  Every attempt
+to write a segment has a folder of its own, and the first that is complete counts: a replayed batch
+changes nothing once it is stored, and leftovers of a failed one are never read.  Segments are partitioned by the UTC event date and the comparison reads
 only the dates present in the batch, so each batch scans a bounded slice of
 the target instead of all of it.
 
@@ -20,6 +20,8 @@ where they are.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,19 +33,26 @@ from ..plans.gamer_analytics import first_arrivals
 ARRIVAL = ["landed_ts", "log_file_name", "log_file_row_id"]
 
 
-def _segment(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
+def _new_segment(root: str, number: int, compacted: bool = False) -> str:
+    """An unused folder ``batch=<number>[c]-<attempt>`` for the rows of a batch, or of all batches up to it."""
+    return f"{root}/batch={number:012d}{'c' * compacted}-{uuid.uuid4().hex}"
+
+
+def _number(segment: str) -> tuple[int, bool]:
+    """Batch number of a segment, and whether it holds all earlier batches as well."""
+    number = segment.rsplit("batch=", 1)[1].split("-", 1)[0]
+    return int(number.removesuffix("c")), number.endswith("c")
 
 
 def committed_segments(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
     """The newest compacted segment, if any, and the segments of all batches after it."""
-    compacted, batches = [], []
+    compacted, batches = {}, {}
     for name in list_dir(spark, root):
-        number = name.removeprefix("batch=").removesuffix("c")
-        if name.startswith("batch=") and number.isdigit() and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            (compacted if name.endswith("c") else batches).append(int(number))
+        if name.startswith("batch=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            number, whole = _number(name)
+            (compacted if whole else batches).setdefault(number, f"{root}/{name}")
     last = max(compacted, default=-1)
-    return [f"{_segment(root, last)}c"] * (last >= 0) + [_segment(root, n) for n in sorted(batches) if n > last and (before is None or n < before)]
+    return [compacted[n] for n in [last] if compacted] + [batches[n] for n in sorted(batches) if n > last and (before is None or n < before)]
 
 
 SEGMENT_SCHEMA = ("ip_address string, gamer_name string, game_event_name string, "
@@ -71,7 +80,7 @@ def _first_rows(spark: SparkSession, root: str, segments: list[str]) -> DataFram
     if not segments:
         return spark.createDataFrame([], SEGMENT_SCHEMA)
     columns = [*ENRICHED_COLUMNS, *ARRIVAL, "event_date"]
-    if not segments[0].endswith("c"):
+    if not _number(segments[0])[1]:
         return first_arrivals(_read_segments(spark, root, segments)).select(*columns)
     settled = _read_segments(spark, root, segments[:1]).select(*columns)
     if len(segments) == 1:
@@ -85,22 +94,22 @@ def compact(spark: SparkSession, root: str) -> bool:
     """Merge all segments into one with few files per event date; returns whether there was anything to merge.
 
     Merges may go on meanwhile: batches after the last one seen here stay segments of their own.  A run
-    that is cut off leaves a folder that no reader looks at, and the next run replaces it.
+    that is cut off leaves a folder that no reader looks at.
     """
     segments = committed_segments(spark, root)
     if len(segments) < 2:
         return False
-    last = segments[-1].rsplit("=", 1)[1]
-    (_first_rows(spark, root, segments).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date")
-     .parquet(f"{_segment(root, int(last))}c"))
+    last, _ = _number(segments[-1])
+    (_first_rows(spark, root, segments).hint("rebalance", "event_date").write.partitionBy("event_date")
+     .parquet(_new_segment(root, last, compacted=True)))
     return True
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                 ip_locations: DataFrame, time_of_day: DataFrame) -> None:
-    """Enrich one micro-batch and commit its unseen events as segment ``batch_id``, unless a compacted segment holds them already."""
-    done = committed_segments(spark, root)[:1]
-    if done and done[0].endswith("c") and int(done[0].rsplit("=", 1)[1].removesuffix("c")) >= batch_id:
+    """Enrich one micro-batch and commit its unseen events as segment ``batch_id``, unless the table holds the batch already."""
+    stored = [_number(segment) for segment in committed_segments(spark, root)]
+    if any(number == batch_id or whole and number > batch_id for number, whole in stored):
         return
     enriched = enrich(spark, batch, ip_locations, time_of_day, keep=ARRIVAL)
     firsts = first_arrivals(enriched).withColumn("event_date", F.to_date("game_event_utc")).cache()
@@ -116,7 +125,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                      .where(F.col("_seen").isNull() | (F.struct(*ARRIVAL) < F.col("_seen"))))
         # Rebalancing gives each date few files, and splits a date that is too large for one task.
         (fresh.select(*ENRICHED_COLUMNS, *ARRIVAL, "event_date").hint("rebalance", "event_date")
-         .write.mode("overwrite").partitionBy("event_date").parquet(_segment(root, batch_id)))
+         .write.partitionBy("event_date").parquet(_new_segment(root, batch_id)))
     finally:
         firsts.unpersist()
 
