@@ -75,6 +75,15 @@ class StoredTable:
         emptied = max((i for i, name in enumerate(names) if name.endswith("-base-empty")), default=0)
         return any(name.endswith(f"-delta-{tag}") for name in names[emptied:])
 
+    def replaced_paths(self) -> list[str]:
+        """Folders that the current state does not need: earlier states and failed writes.
+
+        Readers that started earlier may still use them, and :meth:`has_tag` forgets batches whose folders are
+        gone.  The table never deletes them; its owner may.
+        """
+        current = self.current_paths()
+        return [p for p in (f"{self.root}/{name}" for name in list_dir(self.spark, self.root)) if p not in current] if current else []
+
     def current_path(self) -> str | None:
         paths = self.current_paths()
         return paths[-1] if paths else None
