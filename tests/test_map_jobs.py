@@ -37,6 +37,16 @@ def test_places_along_equal_brute_force(spark):
     assert all(abs(found[k] - expected[k]) < 0.01 for k in found)
 
 
+def test_places_are_not_sent_to_every_task(spark):
+    """Each place stands in many cells, so even a small table can be too large for one machine once it is joined."""
+    points = spark.createDataFrame([("a", i, 5.0 + i / 1000, 5.0) for i in range(3)], "trail_name string, point_id long, lng double, lat double")
+    places = spark.createDataFrame([(1, "shop", 5.0, 5.0)], "osm_id long, name string, lng double, lat double")
+    found = places_along(points, places, 2_000.0)
+    assert [tuple(r) for r in found.collect()] == [("a", 1, "shop", 0.0)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [x#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_wkt_reads_back_with_its_kind_and_numbers(spark):
     texts = ["POINT(-105.1 1.0E-5)", "LINESTRING(0.1 0.2, 1e-7 -39.123456789012345)", "MULTILINESTRING((1 2,3 4))", "MULTILINESTRING((1 2,3 4),(5 6,7 8))", "LINESTRING(1 2)", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("g", geo.from_wkt(F.col("t")))
