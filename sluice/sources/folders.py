@@ -8,7 +8,10 @@ before.  The loaded table is its own ledger: a file with rows in it is never rea
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +29,42 @@ def path_below(root: str, file_path: Column) -> Column:
     return F.substr(whole, F.locate(folder, whole) + len(folder))
 
 
+def open_store(root: str):
+    """The file system that holds ``root``, for use within tasks, and the folder's path there."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
+    if "://" not in root:
+        return LocalFileSystem(), root.removeprefix("file:").rstrip("/")
+    store, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+    return store, base.rstrip("/")
+
+
+def _hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name, as over one that is still being written."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+
+
 def files_below(spark: SparkSession, root: str) -> DataFrame:
-    """``relative_path`` of every file below ``root``; contents aren't read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(path_below(root, F.col("_metadata.file_path")).alias("relative_path"))
+    """``relative_path`` of every file below ``root`` that isn't empty; contents aren't read.
+
+    Tasks list the folders, one level after the other, so the driver never holds the names.
+    """
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow.fs import FileSelector, FileType
+        store, base = open_store(root)
+        for batch in batches:
+            for folder in batch["relative_path"]:
+                found = store.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/")))
+                yield pd.DataFrame([(f"{folder}/{e.base_name}".lstrip("/"), e.type == FileType.Directory) for e in found
+                                    if not _hidden(e.base_name) and (e.type == FileType.Directory or e.size)], columns=["relative_path", "is_folder"])
+
+    folders, files = spark.createDataFrame([("",)], "relative_path string"), []
+    while not files or not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism)
+        level = spread.mapInPandas(entries, "relative_path string, is_folder boolean").localCheckpoint()
+        folders = level.where("is_folder").select("relative_path")
+        files.append(level.where("NOT is_folder").select("relative_path"))
+    return reduce(DataFrame.union, files)
 
 
 def read_records(spark: SparkSession, root: str, paths: list[str], fmt: DelimitedFormat) -> DataFrame:

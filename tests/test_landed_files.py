@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,44 @@ def test_json_files_are_loaded_once_and_broken_ones_reported(spark, tmp_path):
     assert {(r["log_file_name"], r["reason"]) for r in read_unreadable(spark, table).collect()} == {("logs/cut off.json", NOT_JSON), ("logs/object.json", NO_ARRAY)}
 
 
+def test_names_of_landed_files_never_reach_the_driver(spark, tmp_path):
+    landing, table, ckpt = tmp_path / "landing", str(tmp_path / "table"), tmp_path / "ckpt"
+    for i in range(40):
+        path = landing / f"day={i % 3}" / f"{i}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(json.dumps([_log(i)]))
+    (landing / "_being written.json").write_text("[")
+    (landing / "empty.json").touch()
+    start_json_ingest(spark, str(landing), table, str(ckpt)).awaitTermination()
+    # The driver keeps what these logs hold in memory.
+    logs = "".join(p.read_text() for folder in ("sources", "offsets") for p in (ckpt / folder).rglob("*") if p.is_file() and p.suffix != ".crc")
+    assert logs and ".json" not in logs
+    assert sorted(r["log_file_name"] for r in read_loaded(spark, table).collect()) == sorted(f"day={i % 3}/{i}.json" for i in range(40))
+    assert read_unreadable(spark, table).count() == 0
+
+
+def test_a_checkpoint_without_notes_is_refused(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "ckpt/offsets").mkdir(parents=True)
+    with pytest.raises(ValueError, match="can't be resumed"):
+        start_json_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+
+
+def test_a_lasting_load_hears_of_files_that_land_later(spark, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "table")
+    landing.mkdir()
+    query = start_json_ingest(spark, str(landing), table, str(tmp_path / "ckpt"), available_now=False, poll="1 second")
+    try:
+        (landing / "later.json").write_text(json.dumps([_log(1)]))
+        for _ in range(60):
+            time.sleep(1)
+            if any(p.numInputRows for p in query.recentProgress):
+                break
+        assert [r["log_file_name"] for r in read_loaded(spark, table).collect()] == ["later.json"]
+    finally:
+        query.stop()
+
+
 @pytest.fixture
 def small_splits(spark):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
