@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.prefilter import parted, without
 from ..operators.table_store import StoredTable
 from ..session import job_dir
 
@@ -35,9 +36,15 @@ def records_of(records: DataFrame, requests: DataFrame) -> DataFrame:
     return named.join(requests.select(_gamer(F.col("login")).alias("gamer")).distinct(), "gamer", "left_semi").select(*RECORD).distinct()
 
 
+def _stored_records_of(records: DataFrame, requests: DataFrame) -> DataFrame:
+    found = job_dir(records.sparkSession, "erased_records")
+    records_of(records, requests).write.parquet(found)
+    return records.sparkSession.read.parquet(found)
+
+
 def permitted(records: DataFrame, requests: DataFrame) -> DataFrame:
     """The raw ``records`` that may be stored.  Every load after an erasure takes its records from here."""
-    return records.join(records_of(records, requests), RECORD, "left_anti").select(records.columns)
+    return without(records, _stored_records_of(records, requests), RECORD)
 
 
 def erase(spark: SparkSession, requests: DataFrame, raw: StoredTable, others: dict[str, StoredTable]) -> dict[str, int]:
@@ -45,12 +52,10 @@ def erase(spark: SparkSession, requests: DataFrame, raw: StoredTable, others: di
 
     All tables carry file name and row number, which are never NULL.  A table that holds none of the records isn't written.
     """
-    found = job_dir(spark, "erased_records")
-    records_of(raw.read(), requests).write.parquet(found)
-    going, lost = spark.read.parquet(found), {}
+    going, lost = _stored_records_of(raw.read(), requests), {}
     for name, table in {**others, "raw": raw}.items():
         rows = table.read()
-        lost[name] = rows.join(going, RECORD, "left_semi").count()
+        lost[name] = parted(rows, going, RECORD)[1].join(going, RECORD, "left_semi").count()
         if lost[name]:
-            table.write(rows.join(going, RECORD, "left_anti").select(rows.columns))
+            table.write(without(rows, going, RECORD))
     return lost

@@ -24,7 +24,13 @@ def load_new_files(records: DataFrame, table: StoredTable) -> DataFrame:
     if not table.exists():
         table.truncate(TYPED_LOG_SCHEMA)
     loaded = table.read().select("log_file_name").distinct()
-    fresh = records.join(loaded, "log_file_name", "left_anti")
+    fresh = records
+    if not loaded.isEmpty():
+        # Names are compared and stored first, so that the records needn't be shuffled to find a few new files.
+        names = job_dir(table.spark, "new_log_files")
+        records.select("log_file_name").distinct().join(loaded, "log_file_name", "left_anti").write.parquet(names)
+        new = table.spark.read.parquet(names).withColumnRenamed("log_file_name", "_new")
+        fresh = records.join(new, F.col("log_file_name").eqNullSafe(F.col("_new")), "left_semi")
     rows = typed_log_rows(fresh)
     # A run with no new files commits nothing, so scheduled reruns add no segments.
     if rows.isEmpty():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from sluice.operators.prefilter import parted, without
 from sluice.operators.table_store import StoredTable
 from sluice.plans.erasure import erase, permitted
 from sluice.plans.log_tables import load_new_files
@@ -32,3 +33,12 @@ def test_only_the_requested_gamers_go_and_stay_away(spark, tmp_path):
     later = _records(spark, '{"user_login":"ann"}', '{"user_login":"cat"}', file="b.json")
     load_new_files(permitted(later, requests), typed)
     assert sorted(r["user_login"] or "" for r in typed.read().collect()) == ["", "", "", "", "anna", "cat"]
+
+
+def test_few_rows_that_stay_need_the_exact_join(spark):
+    rows = spark.range(20000).selectExpr("concat('f', id % 3000) AS file", "IF(id % 50 = 0, NULL, id) AS no", "id AS text")
+    going = rows.where("no % 100 = 1 OR no IS NULL").select("file", "no")
+    staying, rest = parted(rows, going, ["file", "no"])
+    assert staying.count() + rest.count() == 20000 and 600 <= rest.count() < 700  # keys with a NULL have no partner
+    found = sorted(r["text"] for r in without(rows, going, ["file", "no"]).collect())
+    assert found == [i for i in range(20000) if i % 100 != 1]
