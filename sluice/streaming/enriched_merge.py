@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.prefilter import parted
 from ..operators.table_store import list_dir, path_exists
 from ..plans.game_logs import ENRICHED_COLUMNS, MERGE_KEY, enrich
 from ..plans.gamer_analytics import first_arrivals
@@ -66,6 +67,14 @@ def _read_segments(spark: SparkSession, root: str, segments: list[str]) -> DataF
     return spark.read.schema(SEGMENT_SCHEMA).option("basePath", root).parquet(*segments)
 
 
+def _firsts(rows: DataFrame) -> DataFrame:
+    """:func:`first_arrivals` of stored or cached rows.  Only events that may stand there twice are shuffled whole."""
+    keyed = rows.withColumn("_event", F.xxhash64(*MERGE_KEY))
+    twice = keyed.dropna(subset=MERGE_KEY).groupBy("_event").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    single, rest = parted(keyed, twice, ["_event"])
+    return single.select(rows.columns).union(first_arrivals(rest.select(rows.columns)).select(rows.columns))
+
+
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched table maintained by the merge, in its declared columns.
 
@@ -81,13 +90,13 @@ def _first_rows(spark: SparkSession, root: str, segments: list[str]) -> DataFram
         return spark.createDataFrame([], SEGMENT_SCHEMA)
     columns = [*ENRICHED_COLUMNS, *ARRIVAL, "event_date"]
     if not _number(segments[0])[1]:
-        return first_arrivals(_read_segments(spark, root, segments)).select(*columns)
+        return _firsts(_read_segments(spark, root, segments).select(*columns))
     settled = _read_segments(spark, root, segments[:1]).select(*columns)
     if len(segments) == 1:
         return settled
     later = _read_segments(spark, root, segments[1:]).select(*columns)
     touched = F.col("event_date").isin([r[0] for r in later.select("event_date").distinct().collect()])  # as many as dates
-    return settled.where(~touched).union(first_arrivals(settled.where(touched).union(later)).select(*columns))
+    return settled.where(~touched).union(_firsts(settled.where(touched).union(later)))
 
 
 def compact(spark: SparkSession, root: str) -> bool:
@@ -111,23 +120,26 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     stored = [_number(segment) for segment in committed_segments(spark, root)]
     if any(number == batch_id or whole and number > batch_id for number, whole in stored):
         return
-    enriched = enrich(spark, batch, ip_locations, time_of_day, keep=ARRIVAL)
-    firsts = first_arrivals(enriched).withColumn("event_date", F.to_date("game_event_utc")).cache()
+    enriched = enrich(spark, batch, ip_locations, time_of_day, keep=ARRIVAL).withColumn("event_date", F.to_date("game_event_utc")).cache()
     try:
         earlier = committed_segments(spark, root, before=batch_id)
-        fresh = firsts
+        fresh = firsts = _firsts(enriched)
         if earlier:
-            dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-            seen = (_read_segments(spark, root, earlier).where(F.col("event_date").isin(dates))
-                    .groupBy("event_date", *MERGE_KEY).agg(F.min(F.struct(*ARRIVAL)).alias("_seen")))
+            dates = [r[0] for r in enriched.select("event_date").distinct().collect()]
+            stored = _read_segments(spark, root, earlier).where(F.col("event_date").isin(dates))
+            # Most events meet no stored one; only those that may do so take part in the join.
+            _, met = parted(stored, enriched, MERGE_KEY)
+            seen = met.groupBy("event_date", *MERGE_KEY).agg(F.min(F.struct(*ARRIVAL)).alias("_seen"))
+            unseen, rest = parted(firsts, met, MERGE_KEY)
             # A key with a NULL part matches nothing and is always new.
-            fresh = (firsts.join(seen, ["event_date", *MERGE_KEY], "left")
-                     .where(F.col("_seen").isNull() | (F.struct(*ARRIVAL) < F.col("_seen"))))
+            rest = (rest.join(seen, ["event_date", *MERGE_KEY], "left")
+                    .where(F.col("_seen").isNull() | (F.struct(*ARRIVAL) < F.col("_seen"))))
+            fresh = unseen.union(rest.select(unseen.columns))
         # Rebalancing gives each date few files, and splits a date that is too large for one task.
         (fresh.select(*ENRICHED_COLUMNS, *ARRIVAL, "event_date").hint("rebalance", "event_date")
          .write.partitionBy("event_date").parquet(_new_segment(root, batch_id)))
     finally:
-        firsts.unpersist()
+        enriched.unpersist()
 
 
 def start_merge(spark: SparkSession, typed_dir: str, root: str, checkpoint_dir: str,
