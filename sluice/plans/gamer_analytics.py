@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefn import format_millis, minutes_crossed
 from ..operators.ordered import lead_by_key, ordered_concat_by_key
+from ..operators.prefilter import parted
 from ..tables import read_spread, read_table
 from .game_logs import ENRICHED_COLUMNS, MERGE_KEY, enriched_from_records
 
@@ -38,6 +39,14 @@ def first_arrivals(enriched: DataFrame, keys: list[str] = MERGE_KEY,
     return best.select(*keys, *[F.col("_row").getField(c).alias(c) for c in others])
 
 
+def stored_first_arrivals(rows: DataFrame) -> DataFrame:
+    """:func:`first_arrivals` of stored or cached rows.  Only events that may stand there twice are shuffled whole."""
+    keyed = rows.withColumn("_event", F.xxhash64(*MERGE_KEY))
+    twice = keyed.dropna(subset=MERGE_KEY).groupBy("_event").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    single, rest = parted(keyed, twice, ["_event"])
+    return single.select(rows.columns).union(first_arrivals(rest.select(rows.columns)).select(rows.columns))
+
+
 def final_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The enriched table as the incremental merge leaves it after all files have arrived."""
     records = read_spread(spark, sf_dir, "game_log_records")

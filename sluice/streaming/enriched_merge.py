@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.prefilter import parted
 from ..operators.table_store import list_dir, path_exists
 from ..plans.game_logs import ENRICHED_COLUMNS, MERGE_KEY, enrich
-from ..plans.gamer_analytics import first_arrivals
+from ..plans.gamer_analytics import stored_first_arrivals
 
 ARRIVAL = ["landed_ts", "log_file_name", "log_file_row_id"]
 
@@ -67,14 +67,6 @@ def _read_segments(spark: SparkSession, root: str, segments: list[str]) -> DataF
     return spark.read.schema(SEGMENT_SCHEMA).option("basePath", root).parquet(*segments)
 
 
-def _firsts(rows: DataFrame) -> DataFrame:
-    """:func:`first_arrivals` of stored or cached rows.  Only events that may stand there twice are shuffled whole."""
-    keyed = rows.withColumn("_event", F.xxhash64(*MERGE_KEY))
-    twice = keyed.dropna(subset=MERGE_KEY).groupBy("_event").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    single, rest = parted(keyed, twice, ["_event"])
-    return single.select(rows.columns).union(first_arrivals(rest.select(rows.columns)).select(rows.columns))
-
-
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The enriched table maintained by the merge, in its declared columns.
 
@@ -90,13 +82,13 @@ def _first_rows(spark: SparkSession, root: str, segments: list[str]) -> DataFram
         return spark.createDataFrame([], SEGMENT_SCHEMA)
     columns = [*ENRICHED_COLUMNS, *ARRIVAL, "event_date"]
     if not _number(segments[0])[1]:
-        return _firsts(_read_segments(spark, root, segments).select(*columns))
+        return stored_first_arrivals(_read_segments(spark, root, segments).select(*columns))
     settled = _read_segments(spark, root, segments[:1]).select(*columns)
     if len(segments) == 1:
         return settled
     later = _read_segments(spark, root, segments[1:]).select(*columns)
     touched = F.col("event_date").isin([r[0] for r in later.select("event_date").distinct().collect()])  # as many as dates
-    return settled.where(~touched).union(_firsts(settled.where(touched).union(later)))
+    return settled.where(~touched).union(stored_first_arrivals(settled.where(touched).union(later)))
 
 
 def compact(spark: SparkSession, root: str) -> bool:
@@ -123,7 +115,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     enriched = enrich(spark, batch, ip_locations, time_of_day, keep=ARRIVAL).withColumn("event_date", F.to_date("game_event_utc")).cache()
     try:
         earlier = committed_segments(spark, root, before=batch_id)
-        fresh = firsts = _firsts(enriched)
+        fresh = firsts = stored_first_arrivals(enriched)
         if earlier:
             dates = [r[0] for r in enriched.select("event_date").distinct().collect()]
             stored = _read_segments(spark, root, earlier).where(F.col("event_date").isin(dates))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sluice.functions.ip import ip_to_int
 from sluice.functions.timefn import parse_iso_ntz
 from sluice.operators.table_store import StoredTable
-from sluice.plans.gamer_analytics import first_arrivals
+from sluice.plans.gamer_analytics import first_arrivals, stored_first_arrivals
 from sluice.plans.trails import trails_and_boundaries
 from sluice.sources.staged import DelimitedFormat, split_fields
-from sluice.streaming.enriched_merge import _firsts, committed_segments, compact, merge_batch, read_enriched
+from sluice.streaming.enriched_merge import committed_segments, compact, merge_batch, read_enriched
 
 TYPED = ("landed_ts timestamp, log_file_name string, log_file_row_id bigint, datetime_iso8601 timestamp_ntz, "
          "user_event string, user_login string, ip_address string")
@@ -104,5 +104,5 @@ def test_only_repeated_events_are_aggregated(spark):
         "IF(id % 100 = 7, NULL, concat('g', id % 2900)) AS gamer_name", "TIMESTAMP_NTZ'2025-03-01 10:00:00' AS game_event_utc", "'login' AS game_event_name",
         "TIMESTAMP'2025-03-02 10:00:00Z' AS landed_ts", "'a.json' AS log_file_name", "3000 - id AS log_file_row_id").localCheckpoint()
     plain = lambda df: sorted(map(str, df.select(rows.columns).collect()))
-    assert plain(_firsts(rows)) == plain(first_arrivals(rows))
-    assert _firsts(rows).count() == 3000 - 99
+    assert plain(stored_first_arrivals(rows)) == plain(first_arrivals(rows))
+    assert stored_first_arrivals(rows).count() == 3000 - 99
