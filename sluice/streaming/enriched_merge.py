@@ -73,22 +73,24 @@ def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     An event that a later batch delivers with an earlier arrival stands in both segments; the
     earliest arrival counts, so the table doesn't depend on how files were dealt to batches.
     """
-    return _first_rows(spark, root, committed_segments(spark, root)).select(*ENRICHED_COLUMNS)
+    settled, merged = _settled_and_merged(spark, root, committed_segments(spark, root))
+    return settled.union(merged).select(*ENRICHED_COLUMNS)
 
 
-def _first_rows(spark: SparkSession, root: str, segments: list[str]) -> DataFrame:
-    """Rows of the segments, each event once.  Compacted dates that no later batch touches are read as they are."""
-    if not segments:
-        return spark.createDataFrame([], SEGMENT_SCHEMA)
+def _settled_and_merged(spark: SparkSession, root: str, segments: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of the segments, each event once: compacted dates that no later batch touches, as they are stored, and all others."""
     columns = [*ENRICHED_COLUMNS, *ARRIVAL, "event_date"]
+    none = spark.createDataFrame([], SEGMENT_SCHEMA).select(*columns)
+    if not segments:
+        return none, none
     if not _number(segments[0])[1]:
-        return stored_first_arrivals(_read_segments(spark, root, segments).select(*columns))
+        return none, stored_first_arrivals(_read_segments(spark, root, segments).select(*columns))
     settled = _read_segments(spark, root, segments[:1]).select(*columns)
     if len(segments) == 1:
-        return settled
+        return settled, none
     later = _read_segments(spark, root, segments[1:]).select(*columns)
     touched = F.col("event_date").isin([r[0] for r in later.select("event_date").distinct().collect()])  # as many as dates
-    return settled.where(~touched).union(stored_first_arrivals(settled.where(touched).union(later)))
+    return settled.where(~touched), stored_first_arrivals(settled.where(touched).union(later))
 
 
 def compact(spark: SparkSession, root: str) -> bool:
@@ -101,7 +103,9 @@ def compact(spark: SparkSession, root: str) -> bool:
     if len(segments) < 2:
         return False
     last, _ = _number(segments[-1])
-    (_first_rows(spark, root, segments).hint("rebalance", "event_date").write.partitionBy("event_date")
+    settled, merged = _settled_and_merged(spark, root, segments)
+    # Settled dates have few files already, so only the others are shuffled.
+    (settled.union(merged.hint("rebalance", "event_date")).write.partitionBy("event_date")
      .parquet(_new_segment(root, last, compacted=True)))
     return True
 

@@ -11,7 +11,7 @@ from sluice.operators.table_store import StoredTable
 from sluice.plans.gamer_analytics import first_arrivals, stored_first_arrivals
 from sluice.plans.trails import trails_and_boundaries
 from sluice.sources.staged import DelimitedFormat, split_fields
-from sluice.streaming.enriched_merge import committed_segments, compact, merge_batch, read_enriched
+from sluice.streaming.enriched_merge import _settled_and_merged, committed_segments, compact, merge_batch, read_enriched
 
 TYPED = ("landed_ts timestamp, log_file_name string, log_file_row_id bigint, datetime_iso8601 timestamp_ntz, "
          "user_event string, user_login string, ip_address string")
@@ -106,3 +106,17 @@ def test_only_repeated_events_are_aggregated(spark):
     plain = lambda df: sorted(map(str, df.select(rows.columns).collect()))
     assert plain(stored_first_arrivals(rows)) == plain(first_arrivals(rows))
     assert stored_first_arrivals(rows).count() == 3000 - 99
+
+
+def test_settled_dates_are_compacted_without_a_shuffle(spark, tmp_path):
+    at, root = lambda day: dt.datetime(2025, 3, day, 9), str(tmp_path / "table")
+    for number, days in enumerate([(1, 2), (2, 3), (3, 4)]):
+        batch = [(at(9), f"{number}.json", day, at(day), "login", f"gamer {number}", "10.0.0.7") for day in days]
+        merge_batch(spark, spark.createDataFrame(batch, TYPED), number, root, *_lookups(spark))
+        if number == 1:
+            assert compact(spark, root)
+    settled, merged = _settled_and_merged(spark, root, committed_segments(spark, root))
+    days = lambda df: sorted(r["event_date"].day for r in df.collect())
+    assert (days(settled), days(merged)) == ([1, 2, 2], [3, 3, 4])
+    assert "Exchange" not in settled._jdf.queryExecution().toString()
+    assert compact(spark, root) and read_enriched(spark, root).count() == 6
